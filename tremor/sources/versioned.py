@@ -92,3 +92,28 @@ def commit(spark: SparkSession, location: str, version: int) -> None:
     fs, _, jvm = _fs(spark, location)
     marker = jvm.org.apache.hadoop.fs.Path(version_path(location, version), "_SUCCESS")
     fs.create(marker, False).close()
+
+
+def write_part(df: DataFrame, location: str, part: int) -> None:
+    """Write one numbered part (e.g. a micro-batch) as its own versioned table.
+
+    A replayed part writes a new version of the same part, so readers see it
+    once; nothing is deleted.
+    """
+    write(df, f"{location.rstrip('/')}/part={part:08d}")
+
+
+def read_parts(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Union of the current version of every part under ``location``."""
+    fs, path, _ = _fs(spark, location)
+    paths = []
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("part="):
+                version = current_version(spark, status.getPath().toString())
+                if version is not None:
+                    paths.append(version_path(status.getPath().toString(), version))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
