@@ -300,3 +300,21 @@ def approx_distinct_events_daily(spark: SparkSession, tables_dir: str,
     snap = tables.quake_snapshots(spark, tables_dir)
     return snap.groupBy(utc_date_of_instant("fetched_at").alias("fetch_day")) \
         .agg(F.approx_count_distinct("id", relative_error).alias("distinct_events"))
+
+
+def approx_top_cells(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """One-degree cells of the snapshot stream holding more than ``min_share`` of located rows.
+
+    The grid has at most 181 x 361 cells, so per-cell counts are exact at the
+    cost of a tiny shuffle after map-side partial counting; the estimate is
+    therefore the exact count.
+    """
+    snap = tables.quake_snapshots(spark, tables_dir)
+    xyz = F.col("geometry.coordinates")
+    lat, lon = coordinate(xyz, 1), coordinate(xyz, 0)
+    located = snap.where((F.size(xyz) >= 2) & lat.between(-90, 90) & lon.between(-180, 180)) \
+        .select(F.floor(lat).cast("int").alias("cell_lat"), F.floor(lon).cast("int").alias("cell_lon"))
+    counts = located.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("rows_estimate"))
+    total = located.count()
+    return counts.where(F.col("rows_estimate") > F.lit(min_share * total)) \
+        .withColumn("share", F.col("rows_estimate") / F.lit(float(max(total, 1))))
