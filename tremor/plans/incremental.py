@@ -5,11 +5,13 @@ id of the snapshot row that was applied, so that a row fetched later always
 wins however the snapshots are split into batches, and an earlier-fetched
 row arriving late changes nothing.
 
-Daily statistics are stored by day: each refresh writes the recomputed days
-into a new batch folder (partitioned by event_date) and a small manifest maps
-every day to the batch holding its current rows. A refresh therefore writes
-only the affected days, days left without events are emptied by the
-manifest, and nothing is deleted.
+Daily statistics are stored by day: each refresh writes the rows of the
+recomputed days into a new batch folder (partitioned by year, so a batch
+holds a handful of folders rather than one per day) and a small manifest
+maps every day to the batch holding its current rows. A refresh therefore
+writes only the affected days, days left without events are emptied by the
+manifest, and nothing is deleted. Readers keep, per day, the rows of the
+batch the manifest names.
 """
 
 from __future__ import annotations
@@ -63,8 +65,11 @@ def affected_days(state: DataFrame, applied: DataFrame) -> DataFrame:
     return event_days(old).unionByName(event_days(applied)).distinct()
 
 
-def stats_for_days(raw: DataFrame, days: DataFrame) -> DataFrame:
+def stats_for_days(raw: DataFrame, days: DataFrame | None) -> DataFrame:
+    """Daily statistics of ``raw`` for the given days (all days when None)."""
     located = M.fact_with_location(M.stg_quakes_from(raw.select(*RAW_COLUMNS)))
+    if days is None:
+        return M.daily_stats_unordered(located)
     # The day list is bounded by the calendar (one row per day), so it is
     # broadcast to filter the fact without shuffling it.
     located = located.join(F.broadcast(days), located["event_time"].cast("date") == days["event_date"],
@@ -76,12 +81,17 @@ def write_days(stats: DataFrame, days: DataFrame, location: str) -> None:
     """Write the recomputed days as a new batch and point the manifest at it."""
     spark = stats.sparkSession
     batch = versioned.begin(spark, f"{location}/manifest")
-    stats.write.mode("errorifexists").partitionBy("event_date").parquet(f"{location}/data/batch={batch:08d}")
+    # Rebalance lets adaptive execution split a heavy year and merge small
+    # ones, so each year folder gets few, evenly sized files.
+    (stats.withColumn("event_year", F.year("event_date"))
+     .hint("rebalance", "event_year").sortWithinPartitions("event_year", "event_date")
+     .write.mode("errorifexists").partitionBy("event_year")
+     .parquet(f"{location}/data/batch={batch:08d}"))
     entries = days.select("event_date", F.lit(batch).alias("batch"))
     if versioned.exists(spark, f"{location}/manifest"):
         old = versioned.read(spark, f"{location}/manifest").join(days, "event_date", "left_anti")
         entries = old.unionByName(entries)
-    versioned.write(entries, f"{location}/manifest")
+    versioned.write(entries.coalesce(1), f"{location}/manifest")
 
 
 def read_days(spark: SparkSession, location: str) -> DataFrame:
@@ -89,7 +99,7 @@ def read_days(spark: SparkSession, location: str) -> DataFrame:
     manifest = versioned.read(spark, f"{location}/manifest")
     data = spark.read.option("basePath", f"{location}/data").parquet(f"{location}/data/batch=*")
     # The manifest has one row per day, bounded by the calendar.
-    current = data.join(F.broadcast(manifest), ["event_date", "batch"], "left_semi").drop("batch")
+    current = data.join(F.broadcast(manifest), ["event_date", "batch"], "left_semi")
     return current.select(*M.DAILY_COLUMNS)
 
 
@@ -107,7 +117,7 @@ def refresh_daily_stats_incremental(spark: SparkSession, tables_dir: str,
     raw = tables.raw_quakes(spark, tables_dir)
     versioned.write(initial_state(raw), f"{base}/state")
     state = versioned.read(spark, f"{base}/state")
-    write_days(stats_for_days(state, full_days(state)), full_days(state), f"{base}/stats")
+    write_days(stats_for_days(state, None), full_days(state), f"{base}/stats")
     rows = last_fetched_rows(tables.quake_snapshots(spark, tables_dir))
     new_state, applied = apply_rows(state, rows)
     versioned.write(applied, f"{base}/applied")

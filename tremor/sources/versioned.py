@@ -78,7 +78,7 @@ def write(df: DataFrame, location: str, partition_by: list[str] | None = None) -
 def create_if_absent(spark: SparkSession, location: str, schema: StructType) -> None:
     """Create an empty first version with ``schema`` when the table has none."""
     if not exists(spark, location):
-        write(spark.createDataFrame([], schema), location)
+        write(spark.createDataFrame([], schema).coalesce(1), location)
 
 
 def begin(spark: SparkSession, location: str) -> int:

@@ -69,7 +69,7 @@ def _prepare_raw_state(spark: SparkSession, tables_dir: str, loc: str, stats: bo
         versioned.write(I.initial_state(raw), f"{loc}/state")
         if stats:
             state = versioned.read(spark, f"{loc}/state")
-            I.write_days(I.stats_for_days(state, I.full_days(state)), I.full_days(state), f"{loc}/stats")
+            I.write_days(I.stats_for_days(state, None), I.full_days(state), f"{loc}/stats")
 
 
 def ingest_snapshot_stream(spark: SparkSession, tables_dir: str, location: str | None = None,
