@@ -15,7 +15,7 @@ from tremor.functions.time import month_start, epoch_millis_to_ntz, utc_date_of_
 from tremor.operators.joins import join_null_safe
 from tremor.operators.latest import latest_by_key
 from tremor.operators.quantiles import discrete_quantile
-from tremor.operators.upsert import merge_counts, upsert
+from tremor.operators.upsert import merge_flags, upsert
 from tremor.schemas import PROPERTY_NAMES, RAW_COLUMNS, RAW_FIELDS, RAW_SCHEMA, raw_column_name
 from tremor.session import run_dir
 from tremor.sources import tables, versioned
@@ -116,15 +116,14 @@ def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What one ingest of the snapshots does to the raw table, as one row of counts."""
     snap = tables.quake_snapshots(spark, tables_dir)
     raw = tables.raw_quakes(spark, tables_dir)
-    read = snap.agg(F.count(F.lit(1)).alias("rows_read"),
-                    F.count_if(F.col("properties").isNull()).alias("rows_rejected"))
-    applied = snapshot_batch(snap, last_fetched())
-    counts = merge_counts(raw, applied, ["id"], same_raw_row)
-    # Both sides are single-row aggregates; joining them on a constant key
-    # keeps the result one row.
-    return read.withColumn("_k", F.lit(1)).join(counts.withColumn("_k", F.lit(1)), "_k").select(
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ["rows_read", "rows_rejected", "distinct_ids", "inserted", "updated", "unchanged"]])
+    cols = ["rows_read", "rows_rejected", "distinct_ids", "inserted", "updated", "unchanged"]
+    read = snap.select(F.lit(1).alias("rows_read"), F.col("properties").isNull().cast("int").alias("rows_rejected"),
+                       *[F.lit(0).alias(c) for c in cols[2:]])
+    flags = merge_flags(raw, snapshot_batch(snap, last_fetched()), ["id"], same_raw_row) \
+        .select(F.lit(0).alias("rows_read"), F.lit(0).alias("rows_rejected"), F.lit(1).alias("distinct_ids"),
+                "inserted", "updated", "unchanged")
+    # One aggregation over both inputs: every count is a sum of 0/1 flags.
+    return read.unionByName(flags).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
 def latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
