@@ -3,15 +3,14 @@
 The raw state carries, next to the 29 raw columns, the fetch time and fetch
 id of the snapshot row that was applied, so that a row fetched later always
 wins however the snapshots are split into batches, and an earlier-fetched
-row arriving late changes nothing.
-
-Daily statistics are stored by day: each refresh writes the rows of the
-recomputed days into a new batch folder (partitioned by year, so a batch
-holds a handful of folders rather than one per day) and a small manifest
-maps every day to the batch holding its current rows. A refresh therefore
-writes only the affected days, days left without events are emptied by the
-manifest, and nothing is deleted. Readers keep, per day, the rows of the
-batch the manifest names.
+row arriving late changes nothing. The state is stored by month of origin
+(``sources.partitioned``): a batch rewrites only the months holding the old
+or the new version of an event it changes, which for a feed are mostly the
+recent months, instead of the whole table.
+
+Daily statistics are stored the same way, keyed by day and laid out in year
+folders: a refresh writes only the days whose events changed, days left
+without events are emptied through the manifest, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from tremor.operators.latest import latest_by_key
 from tremor.plans import marts as M
 from tremor.plans.snapshots import conform, flat_columns, last_fetched, with_properties
 from tremor.schemas import RAW_COLUMNS
-from tremor.sources import versioned
+from tremor.sources import partitioned, versioned
 
 ORDER = ["_fetched_at", "_fetch_id"]
 
@@ -31,11 +30,56 @@ STATE_EXTRA = T.StructType([T.StructField("_fetched_at", T.TimestampType()),
                             T.StructField("_fetch_id", T.LongType())])
 
 
+PART = "_part"
+
+
+def state_part(time_col: str = "time") -> F.Column:
+    """Storage partition of a raw row: month of origin as yyyy-MM, or none without a time."""
+    return F.coalesce(F.date_format(epoch_millis_to_ntz(time_col), "yyyy-MM"), F.lit("none"))
+
+
 def initial_state(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, F.lit(None).cast("timestamp").alias("_fetched_at"),
                       F.lit(None).cast("bigint").alias("_fetch_id"))
 
 
+def write_state(state: DataFrame, touched: DataFrame, location: str) -> None:
+    """Replace the touched month partitions of the stored state by ``state`` rows."""
+    partitioned.write(state.withColumn(PART, state_part()), touched, location, PART)
+
+
+def read_state(spark: SparkSession, location: str) -> DataFrame:
+    return partitioned.read(spark, location, PART).select(*RAW_COLUMNS, *ORDER)
+
+
+def create_state(raw: DataFrame, location: str) -> None:
+    rows = initial_state(raw).withColumn(PART, state_part())
+    partitioned.write(rows, rows.select(PART), location, PART)
+
+
+def apply_to_state(location: str, rows: DataFrame, applied_location: str) -> tuple[DataFrame, DataFrame]:
+    """Apply later-fetched ``rows`` to the stored state, rewriting only touched months.
+
+    Returns (state before, applied rows), both readable after the call.
+    """
+    spark = rows.sparkSession
+    before = read_state(spark, location)
+    stored = before.select("id", F.struct(*ORDER).alias("_stored"), state_part().alias("_old_part"))
+    applied = rows.join(stored, "id", "left") \
+        .where(F.col("_stored").isNull() | (F.struct(*ORDER) > F.col("_stored"))).drop("_stored")
+    versioned.write(applied, applied_location)
+    applied = versioned.read(spark, applied_location)
+    touched = applied.select(state_part().alias(PART)) \
+        .unionByName(applied.where(F.col("_old_part").isNotNull()).select(F.col("_old_part").alias(PART))) \
+        .distinct()
+    applied = applied.drop("_old_part")
+    current = partitioned.read(spark, location, PART)
+    kept = current.join(touched, PART, "left_semi").join(applied.select("id"), "id", "left_anti") \
+        .select(*RAW_COLUMNS, *ORDER)
+    write_state(kept.unionByName(applied), touched, location)
+    return before, applied
+
+
 def last_fetched_rows(snap: DataFrame) -> DataFrame:
     """Per id the snapshot row fetched last, as a raw row plus its fetch order."""
     order = last_fetched()
@@ -45,15 +89,6 @@ def last_fetched_rows(snap: DataFrame) -> DataFrame:
     return conform(latest).join(latest.select("id", *ORDER), "id")
 
 
-def apply_rows(state: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply rows that were fetched later than the stored ones; returns (new state, applied rows)."""
-    stored = state.select("id", F.struct(*ORDER).alias("_stored"))
-    applied = rows.join(stored, "id", "left") \
-        .where(F.col("_stored").isNull() | (F.struct(*ORDER) > F.col("_stored"))).drop("_stored")
-    new_state = state.join(applied.select("id"), "id", "left_anti").unionByName(applied)
-    return new_state, applied
-
-
 def event_days(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("time").isNotNull()) \
         .select(epoch_millis_to_ntz("time").cast("date").alias("event_date"))
@@ -78,29 +113,14 @@ def stats_for_days(raw: DataFrame, days: DataFrame | None) -> DataFrame:
 
 
 def write_days(stats: DataFrame, days: DataFrame, location: str) -> None:
-    """Write the recomputed days as a new batch and point the manifest at it."""
-    spark = stats.sparkSession
-    batch = versioned.begin(spark, f"{location}/manifest")
-    # Rebalance lets adaptive execution split a heavy year and merge small
-    # ones, so each year folder gets few, evenly sized files.
-    (stats.withColumn("event_year", F.year("event_date"))
-     .hint("rebalance", "event_year").sortWithinPartitions("event_year", "event_date")
-     .write.mode("errorifexists").partitionBy("event_year")
-     .parquet(f"{location}/data/batch={batch:08d}"))
-    entries = days.select("event_date", F.lit(batch).alias("batch"))
-    if versioned.exists(spark, f"{location}/manifest"):
-        old = versioned.read(spark, f"{location}/manifest").join(days, "event_date", "left_anti")
-        entries = old.unionByName(entries)
-    versioned.write(entries.coalesce(1), f"{location}/manifest")
+    """Write the recomputed days (stats rows of exactly those days) into the day-keyed table."""
+    partitioned.write(stats.withColumn("event_year", F.year("event_date")), days, location, "event_date",
+                      layout="event_year")
 
 
 def read_days(spark: SparkSession, location: str) -> DataFrame:
-    """Current daily statistics: for every day, the rows of the batch the manifest names."""
-    manifest = versioned.read(spark, f"{location}/manifest")
-    data = spark.read.option("basePath", f"{location}/data").parquet(f"{location}/data/batch=*")
-    # The manifest has one row per day, bounded by the calendar.
-    current = data.join(F.broadcast(manifest), ["event_date", "batch"], "left_semi")
-    return current.select(*M.DAILY_COLUMNS)
+    """Current daily statistics."""
+    return partitioned.read(spark, location, "event_date", layout="event_year").select(*M.DAILY_COLUMNS)
 
 
 def full_days(raw: DataFrame) -> DataFrame:
@@ -114,16 +134,11 @@ def refresh_daily_stats_incremental(spark: SparkSession, tables_dir: str,
     from tremor.sources import tables
 
     base = location or run_dir(spark, "daily_incremental")
-    raw = tables.raw_quakes(spark, tables_dir)
-    versioned.write(initial_state(raw), f"{base}/state")
-    state = versioned.read(spark, f"{base}/state")
+    create_state(tables.raw_quakes(spark, tables_dir), f"{base}/state")
+    state = read_state(spark, f"{base}/state")
     write_days(stats_for_days(state, None), full_days(state), f"{base}/stats")
     rows = last_fetched_rows(tables.quake_snapshots(spark, tables_dir))
-    new_state, applied = apply_rows(state, rows)
-    versioned.write(applied, f"{base}/applied")
-    applied = versioned.read(spark, f"{base}/applied")
-    versioned.write(state.join(applied.select("id"), "id", "left_anti").unionByName(applied), f"{base}/state")
-    current = versioned.read(spark, f"{base}/state")
-    days = affected_days(state, applied)
-    write_days(stats_for_days(current, days), days, f"{base}/stats")
+    before, applied = apply_to_state(f"{base}/state", rows, f"{base}/applied")
+    days = affected_days(before, applied)
+    write_days(stats_for_days(read_state(spark, f"{base}/state"), days), days, f"{base}/stats")
     return read_days(spark, f"{base}/stats")

@@ -52,23 +52,21 @@ class RawFolder:
         loc = self.location
         versioned.write_part(batch.where(F.col("properties").isNull()).select("fetch_id", "fetched_at", "id"),
                              f"{loc}/quarantine", epoch_id)
-        state = versioned.read(spark, f"{loc}/state")
-        new_state, applied = I.apply_rows(state, I.last_fetched_rows(batch))
-        versioned.write_part(applied, f"{loc}/applied", epoch_id)
-        versioned.write(new_state, f"{loc}/state")
+        before, applied = I.apply_to_state(f"{loc}/state", I.last_fetched_rows(batch),
+                                           f"{loc}/applied/part={epoch_id:08d}")
         if self.stats:
-            applied = versioned.read(spark, f"{loc}/applied/part={epoch_id:08d}")
-            days = I.affected_days(state, applied)
-            current = versioned.read(spark, f"{loc}/state")
+            days = I.affected_days(before, applied)
+            current = I.read_state(spark, f"{loc}/state")
             I.write_days(I.stats_for_days(current, days), days, f"{loc}/stats")
 
 
 def _prepare_raw_state(spark: SparkSession, tables_dir: str, loc: str, stats: bool) -> None:
-    if not versioned.exists(spark, f"{loc}/state"):
-        raw = tables.raw_quakes(spark, tables_dir)
-        versioned.write(I.initial_state(raw), f"{loc}/state")
+    from tremor.sources import partitioned
+
+    if not partitioned.exists(spark, f"{loc}/state"):
+        I.create_state(tables.raw_quakes(spark, tables_dir), f"{loc}/state")
         if stats:
-            state = versioned.read(spark, f"{loc}/state")
+            state = I.read_state(spark, f"{loc}/state")
             I.write_days(I.stats_for_days(state, None), I.full_days(state), f"{loc}/stats")
 
 
@@ -80,7 +78,7 @@ def ingest_snapshot_stream(spark: SparkSession, tables_dir: str, location: str |
     _prepare_raw_state(spark, tables_dir, loc, stats=False)
     run_stream(snapshot_stream(spark, tables_dir, source, max_files_per_trigger), RawFolder(loc),
                checkpoint or f"{loc}/_checkpoint")
-    return versioned.read(spark, f"{loc}/state").select(*RAW_COLUMNS)
+    return I.read_state(spark, f"{loc}/state").select(*RAW_COLUMNS)
 
 
 def stream_daily_stats(spark: SparkSession, tables_dir: str, location: str | None = None,
