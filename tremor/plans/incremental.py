@@ -31,6 +31,7 @@ STATE_EXTRA = T.StructType([T.StructField("_fetched_at", T.TimestampType()),
 
 
 PART = "_part"
+LAYOUT = "_year"
 
 
 def state_part(time_col: str = "time") -> F.Column:
@@ -43,18 +44,23 @@ def initial_state(raw: DataFrame) -> DataFrame:
                       F.lit(None).cast("bigint").alias("_fetch_id"))
 
 
+def _with_layout(state: DataFrame) -> DataFrame:
+    # Month partitions are the unit of rewrite; folders on disk hold a year.
+    return state.withColumn(PART, state_part()).withColumn(LAYOUT, F.substring(PART, 1, 4))
+
+
 def write_state(state: DataFrame, touched: DataFrame, location: str) -> None:
     """Replace the touched month partitions of the stored state by ``state`` rows."""
-    partitioned.write(state.withColumn(PART, state_part()), touched, location, PART)
+    partitioned.write(_with_layout(state), touched, location, PART, layout=LAYOUT)
 
 
 def read_state(spark: SparkSession, location: str) -> DataFrame:
-    return partitioned.read(spark, location, PART).select(*RAW_COLUMNS, *ORDER)
+    return partitioned.read(spark, location, PART, layout=LAYOUT).select(*RAW_COLUMNS, *ORDER)
 
 
 def create_state(raw: DataFrame, location: str) -> None:
-    rows = initial_state(raw).withColumn(PART, state_part())
-    partitioned.write(rows, rows.select(PART), location, PART)
+    rows = _with_layout(initial_state(raw))
+    partitioned.write(rows, rows.select(PART), location, PART, layout=LAYOUT)
 
 
 def apply_to_state(location: str, rows: DataFrame, applied_location: str) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +79,7 @@ def apply_to_state(location: str, rows: DataFrame, applied_location: str) -> tup
         .unionByName(applied.where(F.col("_old_part").isNotNull()).select(F.col("_old_part").alias(PART))) \
         .distinct()
     applied = applied.drop("_old_part")
-    current = partitioned.read(spark, location, PART)
+    current = partitioned.read(spark, location, PART, layout=LAYOUT)
     kept = current.join(touched, PART, "left_semi").join(applied.select("id"), "id", "left_anti") \
         .select(*RAW_COLUMNS, *ORDER)
     write_state(kept.unionByName(applied), touched, location)
