@@ -145,3 +145,41 @@ def test_exact_rounding_half_away_from_zero(spark):
                                   (Decimal("0.0015"), 1)], "s decimal(28,6), n long")
     got = [r[0] for r in sums.select(rounded_average(F.col("s"), F.col("n"), 3)).collect()]
     assert got == [1.001, -1.001, 0.667, 0.002]
+
+
+def test_declustering_matches_all_pairs(spark):
+    from tremor.plans.clustering import decluster
+
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    # A swarm at one point, a scattered background and equal-magnitude ties.
+    for i in range(250):
+        rows.append((f"s{i:03d}", base + dt.timedelta(hours=rnd.uniform(0, 24 * 40)), round(rnd.uniform(0, 4.5), 1),
+                     12.3425, -87.6525))
+    for i in range(150):
+        rows.append((f"b{i:03d}", base + dt.timedelta(hours=rnd.uniform(0, 24 * 40)), round(rnd.uniform(0, 6.8), 1),
+                     rnd.uniform(-60, 60), rnd.uniform(-180, 180)))
+    rows += [("t1", base, 3.0, 10.0, 10.0), ("t2", base, 3.0, 10.0, 10.05), ("t3", base + dt.timedelta(days=1), 3.0, 10.0, 10.0)]
+    df = spark.createDataFrame(rows, "id string, event_time timestamp_ntz, magnitude double, latitude double, longitude double")
+    got = {r["id"]: (r["role"], r["mainshock_id"]) for r in decluster(df).collect()}
+
+    def km(m):
+        return 10 ** (0.1238 * m + 0.983)
+
+    def days(m):
+        return 10 ** (0.032 * m + 2.7389) if m >= 6.5 else 10 ** (0.5409 * m - 0.547)
+
+    want = {}
+    for eid, et, em, ela, elo in rows:
+        best = None
+        for mid, mt, mm, mla, mlo in rows:
+            if (-mm, mt, mid) >= (-em, et, eid):
+                continue
+            lag = (et - mt).total_seconds() / 86400
+            if haversine(ela, elo, mla, mlo) <= km(mm) and abs(lag) <= days(mm):
+                key = (-mm, mt, mid)
+                if best is None or key < best[0]:
+                    best = (key, mid, lag)
+        want[eid] = ("mainshock", eid) if best is None else ("aftershock" if best[2] >= 0 else "foreshock", best[1])
+    assert got == want
