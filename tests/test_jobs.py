@@ -336,3 +336,26 @@ def test_replica_and_geojson_round_trip(spark, odd):
         want[(r["id"], r["mag"], r["time"], r["updated"], r["net"], r["code"], r["magtype"],
               tuple(xyz) if xyz else None)] += 1
     assert back == want
+
+
+def test_site_mainshock_rates_count_mainshocks_within_radius(spark, sf001):
+    from tremor.plans import clustering, sites
+
+    got = {r["site_id"]: (r["mainshocks"], r["annual_rate"]) for r in sites.site_mainshock_rates(spark, sf001).collect()}
+    labelled = clustering.aftershock_declustering(spark, sf001).collect()
+    mains = [r for r in labelled if r["role"] == "mainshock"]
+    times = [r["event_time"] for r in labelled]
+    years = (max(times) - min(times)).total_seconds() / 86400 / 365.25
+    table = [r for r in load(sf001, "sites")
+             if r["latitude"] is not None and r["longitude"] is not None and r["radius_km"] is not None]
+    assert set(got) == {s["site_id"] for s in table}
+    for s in table:
+        n = 0
+        for m in mains:
+            p1, p2 = math.radians(m["latitude"]), math.radians(s["latitude"])
+            a = (math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2)
+                 * math.sin((math.radians(s["longitude"]) - math.radians(m["longitude"])) / 2) ** 2)
+            if 2 * 6371.0 * math.asin(math.sqrt(min(1.0, a))) <= s["radius_km"]:
+                n += 1
+        assert got[s["site_id"]][0] == n
+        assert math.isclose(got[s["site_id"]][1], n / years, rel_tol=1e-9)
