@@ -169,3 +169,25 @@ def test_calendar_dimension(spark):
     assert sunday["day_of_week"] == 1 and sunday["iso_week_of_year"] == 53
     leap = marts.dim_date_from(spark, dt.date(2024, 3, 1)).where(F.col("date_day") == dt.date(2024, 2, 29)).first()
     assert leap["prior_year_date_day"] == dt.date(2023, 2, 28)
+
+
+def test_feature_collection_files_and_table_upserts(spark, tmp_path):
+    from tremor.operators.upsert import upsert_table
+    from tremor.sources import geojson, versioned
+
+    docs = tmp_path / "docs"
+    docs.mkdir()
+    (docs / "a.json").write_text(json.dumps({"type": "FeatureCollection",
+                                             "features": [feature(*FEATURES[0]), feature(*FEATURES[5])]}, indent=2))
+    (docs / "b.json").write_text(json.dumps({"type": "FeatureCollection", "features": [{"properties": {}}]}))
+    rows = geojson.read_feature_collections(spark, str(docs)).collect()
+    assert {(r["id"], r["reject_reason"]) for r in rows} == {(None, "missing_id"), ("xa001", None),
+                                                              ("xa006", None)}
+    loc = str(tmp_path / "table")
+    first = upsert_table(spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int"), loc, ["id"])
+    assert sorted(map(tuple, first.collect())) == [("a", 1), ("b", 2)]
+    second = upsert_table(spark.createDataFrame([("b", 3), ("c", 4)], "id string, v int"), loc, ["id"])
+    assert sorted(map(tuple, second.collect())) == [("a", 1), ("b", 3), ("c", 4)]
+    assert versioned.current_version(spark, loc) == 2
+    mat = versioned.materialize(second, str(tmp_path / "wh"), "marts", "t")
+    assert mat.count() == 3

@@ -25,6 +25,7 @@ from tremor.functions.coordinates import (
 from tremor.functions.keys import surrogate_key
 from tremor.functions.numeric import exact_decimal, risk_index, round_half_up, rounded_average
 from tremor.functions.time import epoch_millis_to_ntz
+from tremor.operators.dimensions import build_dimension
 from tremor.sources import tables, versioned
 from tremor.session import run_dir
 
@@ -78,14 +79,13 @@ def source_key() -> F.Column:
 # ---------------------------------------------------------------- dimensions
 
 def dim_location_from(stg: DataFrame) -> DataFrame:
-    """Every distinct (latitude, longitude, depth), the all-NULL triple included."""
-    points = _normalized_location(stg.select(*LOCATION_KEY)).distinct()
-    return points.select(location_key().alias("location_id"), *LOCATION_KEY)
+    """Every distinct (latitude, longitude, depth), the all-NULL triple included; -0.0 is 0.0."""
+    return build_dimension(_normalized_location(stg.select(*LOCATION_KEY)), LOCATION_KEY, "location_id")
 
 
 def dim_source_from(stg: DataFrame) -> DataFrame:
     """Every distinct (net, code); text compared exactly."""
-    return stg.select(*SOURCE_KEY).distinct().select(source_key().alias("source_id"), *SOURCE_KEY)
+    return build_dimension(stg, SOURCE_KEY, "source_id")
 
 
 # ---------------------------------------------------------------- fact

@@ -117,3 +117,10 @@ def read_parts(spark: SparkSession, location: str, schema: StructType) -> DataFr
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def materialize(df: DataFrame, warehouse: str, layer: str, name: str) -> DataFrame:
+    """Replace table ``name`` of ``layer`` (raw, staging, marts) under ``warehouse``; returns it read back."""
+    location = f"{warehouse.rstrip('/')}/{layer}/{name}"
+    write(df, location)
+    return read(df.sparkSession, location)
