@@ -16,6 +16,7 @@ form, :func:`fact_by_lookup`, is kept as the definition and tested against.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -246,9 +247,10 @@ def build_marts(raw: DataFrame, as_of: dt.date, location: str) -> dict[str, Data
     """Rebuild all six models as one new version under ``location``.
 
     Staging is written first and read back, so every mart scans the staged
-    Parquet once instead of re-parsing the raw table. The build becomes
-    visible only when the version's completion marker is written; a failed
-    build leaves the previous version as the current one.
+    Parquet once instead of re-parsing the raw table. Models that do not
+    depend on each other are written by concurrent Spark jobs. The build
+    becomes visible only when the version's completion marker is written; a
+    failed build leaves the previous version as the current one.
     """
     spark = raw.sparkSession
     version = versioned.begin(spark, location)
@@ -258,15 +260,18 @@ def build_marts(raw: DataFrame, as_of: dt.date, location: str) -> dict[str, Data
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
         return spark.read.parquet(f"{base}/{name}")
 
+    def write_all(jobs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            futures = {name: pool.submit(write, name, df) for name, df in jobs.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     stg = write("stg_quakes", stg_quakes_from(raw))
     out = {"stg_quakes": stg}
-    out["dim_date"] = write("dim_date", dim_date_from(spark, as_of))
-    out["dim_location"] = write("dim_location", dim_location_from(stg))
-    out["dim_source"] = write("dim_source", dim_source_from(stg))
-    located = write("_fact_located", fact_with_location(stg))
-    out["fact_quakes"] = write("fact_quakes", located.select(*FACT_COLUMNS))
-    out["daily_location_stats"] = write("daily_location_stats",
-                                        order_daily(daily_stats_unordered(located)))
+    out.update(write_all({"dim_date": dim_date_from(spark, as_of), "dim_location": dim_location_from(stg),
+                          "dim_source": dim_source_from(stg), "_fact_located": fact_with_location(stg)}))
+    located = out.pop("_fact_located")
+    out.update(write_all({"fact_quakes": located.select(*FACT_COLUMNS),
+                          "daily_location_stats": order_daily(daily_stats_unordered(located))}))
     versioned.commit(spark, location, version)
     return out
 

@@ -46,3 +46,13 @@ def feed_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 def sites(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "sites")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work at least one partition per core.
+
+    A scan already split into many partitions is returned unchanged; a scan
+    of few large files is redistributed round-robin before the work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
