@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tremor.functions.time import instant_to_utc_ntz
 from tremor.operators import quality as Q
 from tremor.plans import marts as M
 from tremor.session import run_dir
@@ -26,6 +27,11 @@ SIGNIFICANCE_RANGE = (0, 1000)
 TSUNAMI_FLAGS = (0, 1)
 
 
+def _wall_clock(ts: dt.datetime):
+    """A UTC wall-clock time as ``timestamp_ntz``, independent of session and process time zones."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.fact_quakes_from(M.stg_quakes(spark, tables_dir))
 
@@ -73,7 +79,7 @@ def check_significance_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_future_events(spark: SparkSession, tables_dir: str,
                         as_of: dt.datetime | None = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Fact events later than ``as_of`` (UTC wall-clock); the current time when None."""
-    limit = F.lit(as_of).cast("timestamp_ntz") if as_of else F.localtimestamp()
+    limit = _wall_clock(as_of) if as_of else instant_to_utc_ntz(F.current_timestamp())
     return _fact(spark, tables_dir).where(F.col("event_time") > limit).select("id", "event_time")
 
 
@@ -112,7 +118,7 @@ def quality_report_from(raw: DataFrame, models: dict[str, DataFrame], as_of: dt.
     scalar("dim_location", "unique_location_id", Q.unique(loc, "location_id"))
     rows("dim_source", src, {"not_null_source_id": F.col("source_id").isNull()})
     scalar("dim_source", "unique_source_id", Q.unique(src, "source_id"))
-    limit = F.lit(as_of).cast("timestamp_ntz")
+    limit = _wall_clock(as_of)
     fact_rules = {f"not_null_{c}": F.col(c).isNull() for c in FACT_NOT_NULL}
     fact_rules.update({
         "magnitude_in_range": F.coalesce(Q.out_of_range(F.col("magnitude"), *MAGNITUDE_RANGE), F.lit(False)),
