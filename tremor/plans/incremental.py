@@ -22,7 +22,8 @@ from tremor.operators.latest import latest_by_key
 from tremor.plans import marts as M
 from tremor.plans.snapshots import conform, flat_columns, last_fetched, with_properties
 from tremor.schemas import RAW_COLUMNS
-from tremor.sources import partitioned, versioned
+from tremor.session import run_dir
+from tremor.sources import partitioned, tables, versioned
 
 ORDER = ["_fetched_at", "_fetch_id"]
 
@@ -136,9 +137,6 @@ def full_days(raw: DataFrame) -> DataFrame:
 def refresh_daily_stats_incremental(spark: SparkSession, tables_dir: str,
                                     location: str | None = None) -> DataFrame:
     """Build daily statistics, fold in the snapshots, and recompute only the affected days."""
-    from tremor.session import run_dir
-    from tremor.sources import tables
-
     base = location or run_dir(spark, "daily_incremental")
     create_state(tables.raw_quakes(spark, tables_dir), f"{base}/state")
     state = read_state(spark, f"{base}/state")

@@ -18,7 +18,7 @@ from tremor.plans import incremental as I
 from tremor.plans import marts as M
 from tremor.schemas import RAW_COLUMNS
 from tremor.session import run_dir
-from tremor.sources import tables, versioned
+from tremor.sources import partitioned, tables, versioned
 from tremor.sources.streams import snapshot_stream
 
 ALERT_THRESHOLD = 4.5
@@ -61,8 +61,6 @@ class RawFolder:
 
 
 def _prepare_raw_state(spark: SparkSession, tables_dir: str, loc: str, stats: bool) -> None:
-    from tremor.sources import partitioned
-
     if not partitioned.exists(spark, f"{loc}/state"):
         I.create_state(tables.raw_quakes(spark, tables_dir), f"{loc}/state")
         if stats:
