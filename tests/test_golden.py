@@ -191,3 +191,26 @@ def test_feature_collection_files_and_table_upserts(spark, tmp_path):
     assert versioned.current_version(spark, loc) == 2
     mat = versioned.materialize(second, str(tmp_path / "wh"), "marts", "t")
     assert mat.count() == 3
+
+
+def test_ingest_batch_from_files_is_idempotent(spark, tmp_path):
+    docs = tmp_path / "in"
+    docs.mkdir()
+    (docs / "a.json").write_text(json.dumps({"type": "FeatureCollection",
+                                             "features": [feature(*f) for f in FEATURES]}))
+    loc = str(tmp_path / "raw")
+    first = feed.ingest_batch(spark, str(docs), loc)
+    assert first.count() == 9
+    again = feed.ingest_batch(spark, str(docs), loc)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+
+
+def test_calendar_attributes_of_a_spine(spark):
+    from tremor.functions.calendar import calendar_attributes, date_spine
+
+    cal = calendar_attributes(date_spine(spark, dt.date(2020, 12, 28), dt.date(2021, 1, 5)))
+    rows = {r["date_day"]: r for r in cal.collect()}
+    assert len(rows) == 8
+    assert rows[dt.date(2021, 1, 3)]["iso_week_of_year"] == 53
+    assert rows[dt.date(2021, 1, 4)]["iso_week_start_date"] == dt.date(2021, 1, 4)
+    assert rows[dt.date(2021, 1, 1)]["quarter_end_date"] == dt.date(2021, 3, 31)

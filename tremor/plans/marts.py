@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tremor.functions.calendar import calendar_attributes, date_spine
 from tremor.functions.coordinates import (
     DEPTH, LATITUDE, LONGITUDE, coordinate, normalize_zero, parse_coordinates,
 )
@@ -184,57 +185,7 @@ def most_active_from(daily: DataFrame, top: int = 3) -> DataFrame:
 
 def dim_date_from(spark: SparkSession, as_of: dt.date, start: dt.date = CALENDAR_START) -> DataFrame:
     """One row per day in ``[start, as_of)`` with calendar attributes."""
-    days = max((as_of - start).days, 0)
-    d = F.col("date_day")
-    py = F.add_months(d, -12)
-    yoy = F.date_sub(d, 364)
-
-    def week_start(x):
-        return F.date_sub(x, F.dayofweek(x) - 1)
-
-    def week_of_year(x):
-        return (F.floor((F.dayofyear(x) + F.dayofweek(F.trunc(x, "year")) - 2) / 7) + 1).cast("int")
-
-    base = spark.range(0, days, 1, numPartitions=max(1, min(days // 4000, 64)) or 1) \
-        .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
-    return base.select(
-        d.alias("date_day"),
-        F.date_sub(d, 1).alias("prior_date_day"),
-        F.date_add(d, 1).alias("next_date_day"),
-        py.alias("prior_year_date_day"),
-        yoy.alias("prior_year_over_year_date_day"),
-        F.dayofweek(d).alias("day_of_week"),
-        (F.weekday(d) + 1).alias("day_of_week_iso"),
-        F.date_format(d, "EEEE").alias("day_of_week_name"),
-        F.date_format(d, "EEE").alias("day_of_week_name_short"),
-        F.dayofmonth(d).alias("day_of_month"),
-        F.dayofyear(d).alias("day_of_year"),
-        week_start(d).alias("week_start_date"),
-        F.date_add(week_start(d), 6).alias("week_end_date"),
-        week_start(yoy).alias("prior_year_week_start_date"),
-        F.date_add(week_start(yoy), 6).alias("prior_year_week_end_date"),
-        week_of_year(d).alias("week_of_year"),
-        F.trunc(d, "week").alias("iso_week_start_date"),
-        F.date_add(F.trunc(d, "week"), 6).alias("iso_week_end_date"),
-        F.trunc(yoy, "week").alias("prior_year_iso_week_start_date"),
-        F.date_add(F.trunc(yoy, "week"), 6).alias("prior_year_iso_week_end_date"),
-        F.weekofyear(d).alias("iso_week_of_year"),
-        week_of_year(yoy).alias("prior_year_week_of_year"),
-        F.weekofyear(yoy).alias("prior_year_iso_week_of_year"),
-        F.month(d).alias("month_of_year"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.date_format(d, "MMM").alias("month_name_short"),
-        F.trunc(d, "month").alias("month_start_date"),
-        F.last_day(d).alias("month_end_date"),
-        F.trunc(py, "month").alias("prior_year_month_start_date"),
-        F.last_day(py).alias("prior_year_month_end_date"),
-        F.quarter(d).alias("quarter_of_year"),
-        F.trunc(d, "quarter").alias("quarter_start_date"),
-        F.last_day(F.add_months(F.trunc(d, "quarter"), 2)).alias("quarter_end_date"),
-        F.year(d).alias("year_number"),
-        F.trunc(d, "year").alias("year_start_date"),
-        F.make_date(F.year(d), F.lit(12), F.lit(31)).alias("year_end_date"),
-    )
+    return calendar_attributes(date_spine(spark, start, as_of))
 
 
 # ---------------------------------------------------------------- build
