@@ -326,6 +326,8 @@ def approx_top_cells(spark: SparkSession, tables_dir: str, min_share: float = 0.
     located = snap.where((F.size(xyz) >= 2) & lat.between(-90, 90) & lon.between(-180, 180)) \
         .select(F.floor(lat).cast("int").alias("cell_lat"), F.floor(lon).cast("int").alias("cell_lon"))
     counts = located.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    total = located.count()
-    return counts.where(F.col("rows_estimate") > F.lit(min_share * total)) \
-        .withColumn("share", F.col("rows_estimate") / F.lit(float(max(total, 1))))
+    # The total comes from the per-cell counts (at most 181 x 361 rows), so the
+    # snapshots are scanned once.
+    with_total = counts.withColumn("_n", F.sum("rows_estimate").over(Window.partitionBy()))
+    return with_total.where(F.col("rows_estimate") > F.lit(min_share) * F.col("_n")) \
+        .select("cell_lat", "cell_lon", "rows_estimate", (F.col("rows_estimate") / F.col("_n")).alias("share"))
