@@ -214,3 +214,20 @@ def test_calendar_attributes_of_a_spine(spark):
     assert rows[dt.date(2021, 1, 3)]["iso_week_of_year"] == 53
     assert rows[dt.date(2021, 1, 4)]["iso_week_start_date"] == dt.date(2021, 1, 4)
     assert rows[dt.date(2021, 1, 1)]["quarter_end_date"] == dt.date(2021, 3, 31)
+
+
+def test_ingest_batch_rewrites_changed_rows(spark, tmp_path):
+    first_dir, second_dir = tmp_path / "a", tmp_path / "b"
+    first_dir.mkdir()
+    second_dir.mkdir()
+    (first_dir / "a.json").write_text(json.dumps({"type": "FeatureCollection",
+                                                  "features": [feature(*f) for f in FEATURES]}))
+    moved = feature("xa001", 2.4, 1709251200000 + 40 * 86400000, None, 0, "xa", "001", [-116.5, 33.25, 10])
+    (second_dir / "b.json").write_text(json.dumps({"type": "FeatureCollection", "features": [
+        moved, feature("xe010", 3.0, 1709251300000, 10, 0, "xe", "010", [1, 2])]}))
+    loc = str(tmp_path / "raw")
+    feed.ingest_batch(spark, str(first_dir), loc)
+    rows = {r["id"]: r for r in feed.ingest_batch(spark, str(second_dir), loc).collect()}
+    assert len(rows) == 10
+    assert rows["xa001"]["mag"] == 2.4 and rows["xa001"]["sig"] is None
+    assert rows["xa001"]["time"] == 1709251200000 + 40 * 86400000

@@ -64,16 +64,21 @@ def create_state(raw: DataFrame, location: str) -> None:
     partitioned.write(rows, rows.select(PART), location, PART, layout=LAYOUT)
 
 
-def apply_to_state(location: str, rows: DataFrame, applied_location: str) -> tuple[DataFrame, DataFrame]:
-    """Apply later-fetched ``rows`` to the stored state, rewriting only touched months.
+def apply_to_state(location: str, rows: DataFrame, applied_location: str,
+                   newer_only: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Apply ``rows`` (raw columns plus fetch order) to the stored state, rewriting only touched months.
 
-    Returns (state before, applied rows), both readable after the call.
+    With ``newer_only`` a row applies only when fetched later than the stored
+    one; otherwise every row overwrites (a batch upsert). Returns (state
+    before, applied rows), both readable after the call.
     """
     spark = rows.sparkSession
     before = read_state(spark, location)
     stored = before.select("id", F.struct(*ORDER).alias("_stored"), state_part().alias("_old_part"))
-    applied = rows.join(stored, "id", "left") \
-        .where(F.col("_stored").isNull() | (F.struct(*ORDER) > F.col("_stored"))).drop("_stored")
+    applied = rows.join(stored, "id", "left")
+    if newer_only:
+        applied = applied.where(F.col("_stored").isNull() | (F.struct(*ORDER) > F.col("_stored")))
+    applied = applied.drop("_stored")
     versioned.write(applied, applied_location)
     applied = versioned.read(spark, applied_location)
     touched = applied.select(state_part().alias(PART)) \
@@ -119,6 +124,23 @@ def stats_for_days(raw: DataFrame, days: DataFrame | None) -> DataFrame:
     return M.daily_stats_unordered(located)
 
 
+def upsert_state(location: str, batch: DataFrame) -> DataFrame:
+    """Merge raw rows into the month-partitioned raw table at ``location``; the batch row always wins.
+
+    The table is created from the batch when absent. Only the months holding
+    an old or a new version of a batch id are rewritten. Returns the table.
+    """
+    spark = batch.sparkSession
+    rows = batch.select(*RAW_COLUMNS, F.lit(None).cast("timestamp").alias("_fetched_at"),
+                        F.lit(None).cast("bigint").alias("_fetch_id"))
+    if not partitioned.exists(spark, location):
+        create_state(rows.select(*RAW_COLUMNS), location)
+    else:
+        applied = f"{location.rstrip('/')}/applied/v{versioned.begin(spark, location + '/applied'):08d}"
+        apply_to_state(location, rows, applied, newer_only=False)
+    return read_state(spark, location).select(*RAW_COLUMNS)
+
+
 def write_days(stats: DataFrame, days: DataFrame, location: str) -> None:
     """Write the recomputed days (stats rows of exactly those days) into the day-keyed table."""
     partitioned.write(stats.withColumn("event_year", F.year("event_date")), days, location, "event_date",
