@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tremor.functions.time import utc_hour_start
 from tremor.operators.latest import latest_by_key
 from tremor.plans import incremental as I
-from tremor.plans import marts as M
 from tremor.schemas import RAW_COLUMNS
 from tremor.session import run_dir
 from tremor.sources import partitioned, tables, versioned
