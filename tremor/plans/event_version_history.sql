@@ -4,7 +4,7 @@ with s as (
            properties.status as status, geometry.coordinates as c
     from quake_snapshots where properties is not null and properties.updated is not null
 ), v as (
-    select id, u, min(fetched_at) as first_seen,
+    select id, u, timezone('UTC', min(fetched_at)) as first_seen,
            first(mag order by fetched_at, fetch_id) as mag, first(status order by fetched_at, fetch_id) as status,
            first(c[2] order by fetched_at, fetch_id) as latitude, first(c[1] order by fetched_at, fetch_id) as longitude,
            first(c[3] order by fetched_at, fetch_id) as depth

@@ -2,7 +2,7 @@
 with s as (select * from quake_snapshots where properties is not null)
 select id,
        first(properties.updated order by properties.updated desc nulls last, fetched_at desc, fetch_id desc) as updated,
-       min(fetched_at) as first_fetched_at, max(fetched_at) as last_fetched_at,
+       timezone('UTC', min(fetched_at)) as first_fetched_at, timezone('UTC', max(fetched_at)) as last_fetched_at,
        count(distinct properties.updated) as versions,
        first(properties.mag order by properties.updated desc nulls last, fetched_at desc, fetch_id desc) as mag,
        first(properties.status order by properties.updated desc nulls last, fetched_at desc, fetch_id desc) as status,
