@@ -359,3 +359,14 @@ def test_site_mainshock_rates_count_mainshocks_within_radius(spark, sf001):
                 n += 1
         assert got[s["site_id"]][0] == n
         assert math.isclose(got[s["site_id"]][1], n / years, rel_tol=1e-9)
+
+
+def test_ingest_metrics_count_extracted_rows_and_ids(spark, odd, scratch_dir):
+    from tremor.sources import tables
+
+    pages = tables.feed_pages(spark, odd)
+    metrics = feed.ingest_pages(pages, tables.raw_quakes(spark, odd), scratch_dir)["load_metrics"].first()
+    rows = feed.valid_feature_rows(pages)
+    assert metrics["rows_extracted"] == rows.count()
+    assert metrics["distinct_ids"] == rows.select("id").distinct().count()
+    assert metrics["inserted"] + metrics["updated"] + metrics["unchanged"] == metrics["distinct_ids"]

@@ -47,15 +47,15 @@ def flatten_snapshots(snap: DataFrame) -> DataFrame:
     return with_properties(snap).select("fetch_id", "fetched_at", *flat_columns())
 
 
-def conform(flat: DataFrame) -> DataFrame:
-    """Bind flat rows to the 29-column raw schema, with exactly its types."""
+def conform(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bind flat rows to the 29-column raw schema, with exactly its types (plus ``keep`` columns)."""
     cols = []
     for name, dtype in RAW_FIELDS:
         if name == "inserted_at" and name not in flat.columns:
             cols.append(F.lit(None).cast(dtype).alias(name))
         else:
             cols.append(F.col(name).cast(dtype).alias(name))
-    return flat.select(*cols)
+    return flat.select(*cols, *keep)
 
 
 def raw_rows(snap: DataFrame) -> DataFrame:
