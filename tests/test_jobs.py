@@ -370,3 +370,22 @@ def test_ingest_metrics_count_extracted_rows_and_ids(spark, odd, scratch_dir):
     assert metrics["rows_extracted"] == rows.count()
     assert metrics["distinct_ids"] == rows.select("id").distinct().count()
     assert metrics["inserted"] + metrics["updated"] + metrics["unchanged"] == metrics["distinct_ids"]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_fact_keys_equal_dimension_lookups(spark, data_dir, tables):
+    from tremor.plans import checks, marts
+
+    folder = os.path.join(data_dir, tables)
+    stg = marts.stg_quakes(spark, folder)
+    dim_location, dim_source = marts.dim_location_from(stg), marts.dim_source_from(stg)
+    computed = Counter(map(tuple, marts.fact_quakes_from(stg).collect()))
+    joined = Counter(map(tuple, marts.fact_by_lookup(stg, dim_location, dim_source).collect()))
+    assert computed == joined
+    keys = [r["location_id"] for r in dim_location.collect()]
+    assert len(keys) == len(set(keys)) and all(len(k) == 32 for k in keys)
+    invalid = {tuple(r)[1:] for r in checks.check_coordinates(spark, folder).collect()}
+    assert invalid == {(r["latitude"], r["longitude"], r["depth"]) for r in dim_location.collect()
+                       if (r["latitude"] is not None and not -90 <= r["latitude"] <= 90)
+                       or (r["longitude"] is not None and not -180 <= r["longitude"] <= 180)
+                       or (r["depth"] is not None and r["depth"] < 0)}
