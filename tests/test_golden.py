@@ -231,3 +231,20 @@ def test_ingest_batch_rewrites_changed_rows(spark, tmp_path):
     assert len(rows) == 10
     assert rows["xa001"]["mag"] == 2.4 and rows["xa001"]["sig"] is None
     assert rows["xa001"]["time"] == 1709251200000 + 40 * 86400000
+
+
+def test_status_only_reading_agrees_with_full_classification(spark, data_dir):
+    from tremor.sources import tables
+    from tremor.sources.feed_pages import classify_pages, page_status
+
+    # Made-up bodies for the test: odd but possible responses.
+    odd_bodies = ['{"features":[1,{"id":"z"}]}', '{"features":{"a":1}}', '[1,2]', '"text"', '{"features":null}',
+                  '{"features":[]}', '{"type":"FeatureCollection","features":[{"id":', '<html>oops</html>']
+    made = [(10 ** 15 + i, dt.datetime(2024, 3, 3), dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1, 1), "xa",
+             None, 200, body) for i, body in enumerate(odd_bodies)]
+    pages = tables.feed_pages(spark, f"{data_dir}/odd").unionByName(spark.createDataFrame(
+        made, "page_id bigint, requested_at timestamp, window_start timestamp, window_end timestamp, "
+              "catalog string, min_magnitude double, http_status int, body string"))
+    full = {r["page_id"]: r["page_status"] for r in classify_pages(pages).select("page_id", "page_status").collect()}
+    light = {r["page_id"]: r["page_status"] for r in page_status(pages).select("page_id", "page_status").collect()}
+    assert full == light
