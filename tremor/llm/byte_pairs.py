@@ -31,6 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Distinct words a task remembers between batches; beyond that it starts afresh.
 REMEMBERED_WORDS = 800_000
 
+#: Text whose distinct words are merged together.
+BLOCK_BYTES = 16 << 20
+
 _NO_PAIR = np.int32(2**31 - 1)
 #: Marks a part that is encoded as it is; a part without the mark has lost the space before it.
 _WHOLE = " "
@@ -195,7 +198,7 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(table, pattern)
         for texts in batches:
-            yield pa.array([ids for _, block in blocks(texts) for ids in encoder(block)], pa.binary())
+            yield pa.array([ids for _, block in blocks(texts, BLOCK_BYTES) for ids in encoder(block)], pa.binary())
 
     return packed_ids(text)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PACKED = "group int, hashes binary, sizes binary, keys binary, starts binary, weights binary"
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 12 << 20
 
 
 class Runs(NamedTuple):

@@ -13,8 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4 << 20
-BLOCK_BYTES = 16 << 20
+PIECE_BYTES = 1 << 20
+BLOCK_BYTES = 4 << 20
 
 _random = np.random.default_rng(20240229)
 _BYTE_CODES = _random.integers(1, 2**64, 256, dtype=np.uint64)
