@@ -29,10 +29,10 @@ from tremor.llm.words import blocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct words a task remembers between batches; beyond that it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 
 #: Text whose distinct words are merged together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 _NO_PAIR = np.int32(2**31 - 1)
 #: Marks a part that is encoded as it is; a part without the mark has lost the space before it.

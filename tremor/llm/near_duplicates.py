@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.llm.components import connected_components
-from tremor.llm.runs import PACKED, Runs, group_count, pack, times_seen, unpack
+from tremor.llm.runs import PACKED, Runs, group_count, pack, small_side, times_seen, unpack
 from tremor.llm.words import WHITE_SPACE, blocks, mixed, tokenize, window_hashes
 from tremor.session import shared_dir
 
@@ -167,9 +167,10 @@ def near_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
     classes = keyed.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"))
     candidates = (_shared_shingles(documents, text).join(classes, "key").where(F.col("shared") >= _least_common(F.col("n")))
                   .select("id", "n").checkpoint())
-    sets = (documents.select(F.col("doc_id").alias("id"), F.col(text).alias("text")).join(candidates, "id")
-            .select("id", "n", F.array_sort(_set_values(F.col("text"))).alias("hashes"))
-            .where(F.size("hashes") == F.col("n")).dropDuplicates(["id"]).checkpoint())
+    values = (documents.select(F.col("doc_id").alias("id"), F.col(text).alias("text"))
+              .join(small_side(candidates, candidates.count() * 16), "id")
+              .select("id", "n", F.array_sort(_set_values(F.col("text"))).alias("hashes")).checkpoint())
+    sets = values.where(F.size("hashes") == F.col("n")).dropDuplicates(["id"])
     components = connected_components(_links(sets))
     grouped = classes.join(components, F.col("id") == F.col("node"), "left").select("key", F.coalesce("component", "id").alias("component_id"))
     return keyed.join(grouped, "key", "left").select(

@@ -15,14 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.runs import PACKED, Runs, group_count, pack, times_seen, unpack
+from tremor.llm.runs import PACKED, Runs, group_count, pack, small_side, times_seen, unpack
 from tremor.llm.words import WHITE_SPACE, blocks, mixed, tokenize, window_hashes
 from tremor.session import shared_dir
 
 WINDOW = 35
 PHRASE = 12
-#: Spans of this many bytes in all are sent to every task; larger tables are joined by shuffle.
-BROADCAST_BYTES = 32 << 20
 
 
 def _lowest(values: np.ndarray, size: int) -> np.ndarray:
@@ -128,9 +126,8 @@ def cut_repeats(documents: DataFrame, window: int = WINDOW, text: str = "text")
     shared_dir(documents.sparkSession)
     spans = repeated_spans(documents, window, text).checkpoint()
     size = spans.agg(F.sum(F.aggregate("spans", F.lit(24), lambda total, part: total + F.octet_length(part) + 8))).first()[0] or 0
-    sent = F.broadcast(spans) if size <= BROADCAST_BYTES else spans
     keyed = documents.withColumn("_key", F.xxhash64(text))
-    return (keyed.join(sent.select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
+    return (keyed.join(small_side(spans, size).select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
             .withColumn("cut", _without(F.col(text), F.col("_spans"))).drop("_key", "_spans"))
 
 

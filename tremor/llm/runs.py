@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 PACKED = "group int, hashes binary, sizes binary, keys binary, starts binary, weights binary"
 GROUP_BYTES = 12 << 20
+#: A table of up to this many bytes is sent to every executor for a join; a larger one is shuffled.
+BROADCAST_BYTES = 32 << 20
 
 
 class Runs(NamedTuple):
@@ -33,6 +35,11 @@ def group_count(documents: DataFrame, text: str = "text") -> int:
     return int(total // GROUP_BYTES) + 1
 
 
+def small_side(rows: DataFrame, size: int) -> DataFrame:
+    """The rows, marked for a broadcast join if their measured ``size`` in bytes allows it."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
 def pack(runs: Runs, groups: np.ndarray) -> pa.RecordBatch:
     """One row for each group, in the columns of ``PACKED``; ``groups`` has the group of each run."""
     order = np.argsort(groups, kind="stable")
