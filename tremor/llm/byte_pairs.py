@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from tremor.llm.words import blocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct words a task remembers between batches; beyond that it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 #: Text whose distinct words are merged together.
 BLOCK_BYTES = 8 << 20
@@ -203,40 +203,60 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
     return packed_ids(text)
 
 
+def token_bytes(ranks: dict[bytes, int]) -> Callable[[bytes], bytes]:
+    """A function that gives the bytes that packed token ids stand for."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    return lambda packed: b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+
 def decode(packed: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that packed token ids stand for; null for null."""
-    tokens = {rank: token for token, rank in ranks.items()}
 
     @F.arrow_udf("binary")
-    def text_bytes(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                         for x in ids.to_pylist()], pa.binary())
+    def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = token_bytes(ranks)
+        for ids in batches:
+            yield pa.array([decoder(x.as_py()) if x.is_valid else None for x in ids], pa.binary())
 
     return text_bytes(packed)
 
 
+def encode_and_decode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct of ``token_ids`` and ``decoded``, the bytes that come back from them, in one pass."""
+    table = PairTable(ranks)
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(table, pattern), token_bytes(ranks)
+        for texts in batches:
+            packed = [ids for _, block in blocks(texts, BLOCK_BYTES) for ids in encoder(block)]
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(map(decoder, packed), pa.binary())], ["token_ids", "decoded"])
+
+    return both_ways(text)
+
+
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Add ``token_ids`` (packed) and ``n_tokens`` to every row; columns of those names are replaced."""
     return (documents.withColumn("token_ids", encode(F.col(text), ranks))
             .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))
 
 
-def round_trip(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def round_trip(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Encode every document, decode it again, and give digests of both.
 
     ``ids_sha256`` digests the packed ids, ``decoded_sha256`` the decoded bytes.
     """
-    return encode_documents(documents, ranks).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+    return documents.select("doc_id", encode_and_decode(F.col(text), ranks).alias("both")).select(
+        "doc_id", (F.octet_length("both.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.token_ids", 256).alias("ids_sha256"), F.sha2("both.decoded", 256).alias("decoded_sha256"))
 
 
-def encode_checked(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Documents with ``token_ids`` and ``n_tokens`` in place of ``text``.
+def encode_checked(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """Documents with ``token_ids`` and ``n_tokens`` in place of the text.
 
     Fails if a text does not come back from its ids byte for byte.
     """
-    encoded = encode_documents(documents, ranks)
-    same = decode(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumn("n_tokens", F.when(same, F.col("n_tokens")).otherwise(
-        F.raise_error(F.concat(F.lit("token ids do not give back the text of document "), F.col("doc_id").cast("string"))))).drop("text")
+    both = documents.withColumn("_both", encode_and_decode(F.col(text), ranks))
+    same = F.col("_both.decoded") == F.coalesce(F.col(text), F.lit("")).cast("binary")
+    ids = F.when(same, F.col("_both.token_ids")).otherwise(F.raise_error(F.lit("token ids do not give back the text")))
+    return both.withColumn("token_ids", ids).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).drop(text, "_both")

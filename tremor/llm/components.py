@@ -15,17 +15,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint folder.
     """
     down = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
+    while not _are_stars(down):
         both = down.union(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         larger = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
         down = (larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
                 .union(smallest.select("a", F.col("least").alias("b"))).distinct().checkpoint())
-        state = down.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20, 0)"))).first()
-        if state == before:
-            break
-        before = state
     return down.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         down.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def _are_stars(down: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour or only larger ones."""
+    ends = down.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("low")).union(
+        down.select(F.col("b"), F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("low").alias("low")).where("up > 1 OR up = 1 AND low = 1").isEmpty()

@@ -7,6 +7,8 @@ union of two fingerprints is the fingerprint of both texts together. All of it i
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,17 +25,27 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def kept_hashes(words: Column, scale: int = SCALE) -> Column:
-    """Distinct shingle hashes below the threshold, sorted, from an array of word hashes.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def fingerprint(text: Column, scale: int = SCALE) -> Column:
+    """Distinct hashes of a text's shingles below the threshold, sorted; null has none.
 
     Up to five words are one shingle. If a text has shingles but none below the threshold, its lowest hash
-    stands for it. ``words`` should be a stored column, as each shingle reads it.
+    stands for it.
     """
-    last = F.greatest(F.size(words) - SHINGLE, F.lit(0))
-    shingles = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(*(F.get(words, at + k) for k in range(SHINGLE))))
-    chosen = F.transform(F.array(shingles), lambda found: F.filter(found, lambda value: value <= F.greatest(
-        F.lit(_LOWEST + 2**64 // scale), F.array_min(found))))
-    return F.when(F.size(words) > 0, F.array_sort(F.array_distinct(F.get(chosen, 0)))).otherwise(F.array().cast("array<bigint>"))
+    def shingles(words: Column) -> Column:
+        last = F.greatest(F.size(words) - SHINGLE, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(*(F.get(words, at + k) for k in range(SHINGLE))))
+
+    def low(found: Column) -> Column:
+        limit = F.greatest(F.lit(_LOWEST + 2**64 // scale), F.array_min(found))
+        return _once(limit, lambda most: F.filter(found, lambda value: value <= most))
+
+    return _once(word_hashes(text), lambda words: F.when(F.size(words) > 0, F.array_sort(F.array_distinct(_once(shingles(words), low))))
+                 .otherwise(F.array().cast("array<bigint>")))
 
 
 def as_text(kept: Column) -> Column:
@@ -87,12 +99,12 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     The copy's second half is replaced by as many characters from the start of the next document. A null
     text is an empty one.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("words", word_hashes(F.col("text")))
-    kept = texts.withColumn("kept", kept_hashes(F.col("words"))).drop("words")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    kept = texts.withColumn("kept", fingerprint(F.col("text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = with_next(kept, ["text", "kept"]).withColumn("edited", F.concat(
         F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)))
-    both = edited.withColumn("edited_words", word_hashes(F.col("edited"))).withColumn("edited_kept", kept_hashes(F.col("edited_words")))
+    both = edited.withColumn("edited_kept", fingerprint(F.col("edited")))
     return both.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("kept")).alias("fingerprint"), as_text(F.col("edited_kept")).alias("edited_fingerprint"),

@@ -120,6 +120,16 @@ def _least_common(size: Column) -> Column:
     return F.floor((4 * size + 4) / 5)
 
 
+def _may_link(a: str, b: str) -> Column:
+    """Whether two sets can link, given their sizes and the places of their first common shingle.
+
+    All other common shingles stand behind those places, so there are not more than that leaves room for.
+    """
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    room = 1 + F.least(n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place"))
+    return (5 * n_a >= 4 * n_b) & (5 * n_b >= 4 * n_a) & (9 * room >= 4 * (n_a + n_b))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of sets that are similar enough."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("hashes").alias(f"hashes_{name}"))
@@ -127,34 +137,42 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     head = lambda name: F.slice(f"hashes_{name}", F.lit(1), (F.col(f"n_{name}") - _least_common(F.col(f"n_{name}")) + 1).cast("int"))
     tail = lambda name: F.slice(f"hashes_{name}", _least_common(F.col(f"n_{name}")).cast("int"), F.col(f"n_{name}").cast("int"))
     common = F.size(F.array_intersect("hashes_a", "hashes_b"))
-    return (joined.where((5 * F.col("n_a") >= 4 * F.col("n_b")) & (5 * F.col("n_b") >= 4 * F.col("n_a")))
-            .where(F.arrays_overlap(head("a"), head("b"))).where(F.arrays_overlap(tail("a"), tail("b")))
+    return (joined.where(F.arrays_overlap(head("a"), head("b"))).where(F.arrays_overlap(tail("a"), tail("b")))
             .where(100 * common >= 80 * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Links that connect all sets that belong together; ``sets`` has ``id``, ``n`` and sorted ``hashes``."""
+def _components(sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all sets with links; ``sets`` has ``id``, ``n`` and sorted ``hashes``."""
     shingles = sets.select("id", "n", F.explode("hashes").alias("shingle"))
     frequent = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     own = Window.partitionBy("id")
     listed = (shingles.join(frequent, "shingle").withColumn("place", F.row_number().over(own.orderBy("sets", "shingle")))
-              .withColumn("alone", F.col("n") - F.count("*").over(own))
-              .where(F.col("alone") + F.col("place") <= F.col("n") - _least_common(F.col("n")) + 1).select("shingle", "id").checkpoint())
+              .withColumn("place", F.col("place") + F.col("n") - F.count("*").over(own))
+              .where(F.col("place") <= F.col("n") - _least_common(F.col("n")) + 1)
+              .select("shingle", F.struct("id", "n", "place").alias("one")).checkpoint())
 
-    centres = listed.groupBy("shingle").agg(F.min("id").alias("a"))
-    near_centre = listed.join(centres, "shingle").where("a != id").select("a", F.col("id").alias("b")).distinct()
-    links = _linked(near_centre, sets).checkpoint()
+    centres = listed.groupBy("shingle").agg(F.min("one").alias("centre"))
+    near_centre = (listed.join(centres, "shingle").where("centre.id != one.id").where(_may_link("centre", "one"))
+                   .select(F.col("centre.id").alias("a"), F.col("one.id").alias("b")).distinct())
+    first = connected_components(_linked(near_centre, sets).checkpoint())
 
-    named = listed.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", F.coalesce("component", "id").alias("component"))
+    named = listed.join(first, F.col("one.id") == F.col("node"), "left").select(
+        "shingle", "one", F.coalesce("component", "one.id").alias("component"))
     sizes = named.groupBy("shingle", "component").agg(F.count("*").alias("members"))
-    mixed_lists = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_lists = named.join(mixed_lists.drop("parts"), "shingle")
-    others = open_lists.where("component != main").select("shingle", F.col("id").alias("a"), F.col("component").alias("component_a"))
-    left = (others.join(open_lists, "shingle").where("component != component_a AND (component = main OR id < a)")
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-            .join(near_centre, ["a", "b"], "left_anti"))
-    return links.union(_linked(left, sets))
+    divided = (sizes.groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    open_lists = named.join(divided, "shingle").checkpoint()
+    others = open_lists.where("component != main").select("shingle", F.col("one").alias("other"), F.col("component").alias("other_component"))
+    left = (others.join(open_lists, "shingle").where("component != other_component AND (component = main OR one.id < other.id)")
+            .where(_may_link("other", "one")).select(F.least("other.id", "one.id").alias("a"), F.greatest("other.id", "one.id").alias("b"))
+            .distinct().join(near_centre, ["a", "b"], "left_anti"))
+    more = _linked(left, sets)
+    name = lambda side: first.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+    between = more.join(name("a"), "a", "left").join(name("b"), "b", "left").select(
+        F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")).checkpoint()
+    second = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return (first.join(second, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+            .union(second.select(F.col("component").alias("node"), F.col("whole").alias("component"))).distinct())
 
 
 def near_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -171,7 +189,7 @@ def near_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
               .join(small_side(candidates, candidates.count() * 16), "id")
               .select("id", "n", F.array_sort(_set_values(F.col("text"))).alias("hashes")).checkpoint())
     sets = values.where(F.size("hashes") == F.col("n")).dropDuplicates(["id"])
-    components = connected_components(_links(sets))
+    components = _components(sets)
     grouped = classes.join(components, F.col("id") == F.col("node"), "left").select("key", F.coalesce("component", "id").alias("component_id"))
     return keyed.join(grouped, "key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
