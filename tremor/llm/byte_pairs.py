@@ -121,6 +121,10 @@ def replay_merges(words: list[bytes], table: PairTable, one_at_a_time: bool = Fa
         if not len(at):
             continue
         gone = after[at]
+        chained = np.flatnonzero(after[gone[:-1]] == at[1:])
+        if len(chained):  # the first merge may open a lower pair with a symbol that the second one takes
+            opened = table.lookup(np.full(len(chained), rank), ids[at[chained + 1]]) < rank
+            again.update(word[at[chained[opened]]].tolist())
         ids[at] = rank
         alive[gone] = False
         pair[gone] = _NO_PAIR

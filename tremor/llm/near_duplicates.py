@@ -109,10 +109,21 @@ def _shared_shingles(documents: DataFrame, text: str) -> DataFrame:
         kept[first] = True
         runs = Runs(runs.hashes[np.repeat(kept, runs.sizes)], *(column[kept] for column in runs[1:]))
         shared = np.add.reduceat(times_seen(runs) > 1, np.cumsum(runs.sizes) - runs.sizes, dtype=np.int64)
-        return pa.table({"key": runs.keys[shared > 0], "shared": shared[shared > 0]})
+        keys, shared = runs.keys[shared > 0], shared[shared > 0]
+        part = (mixed(keys.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        parts, cuts = np.unique(part[order], return_index=True)
+        packed = [[x.tobytes() for x in np.split(column[order].astype("<i8"), cuts[1:])][:len(parts)] for column in (keys, shared)]
+        return pa.table({"part": pa.array(parts, pa.int32()), "keys": pa.array(packed[0], pa.binary()), "shared": pa.array(packed[1], pa.binary())})
+
+    def add(part: pa.Table) -> pa.Table:
+        keys, shared = (np.concatenate([np.frombuffer(x.as_buffer(), "<i8") for x in part.column(name)]) for name in ("keys", "shared"))
+        keys, which = np.unique(keys, return_inverse=True)
+        return pa.table({"key": keys, "shared": np.bincount(which, shared).astype(np.int64)})
 
     sent = documents.select(F.col(text).alias("text")).mapInArrow(send, PACKED)
-    return sent.groupBy("group").applyInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    counted = sent.groupBy("group").applyInArrow(count, "part int, keys binary, shared binary")
+    return counted.groupBy("part").applyInArrow(add, "key long, shared long")
 
 
 def _least_common(size: Column) -> Column:

@@ -32,7 +32,7 @@ class ExampleIndex:
         self.weights[word_of, example_of] = (1 + np.log(counts)) * idf[word_of]
         norms = np.sqrt(np.square(self.weights).sum(axis=0))
         self.weights /= np.where(norms > 0, norms, 1)
-        self.most = self.weights.reshape(len(words), -1, BLOCK).max(axis=2)
+        self.most = self.weights.reshape(len(words), self.weights.shape[1] // BLOCK, BLOCK).max(axis=2)
         blank = np.ones(self.weights.shape[1], bool)
         blank[example_of] = False
         plain = labels[blank[:len(examples)]]
