@@ -16,7 +16,9 @@ from tremor.operators import spatial
 from tremor.operators.latest import latest_by_key
 from tremor.operators.quantiles import discrete_quantile
 from tremor.operators.sequences import gap_sequences
+from tremor.operators.upsert import upsert
 from tremor.plans import marts
+from tremor.sources import partitioned
 
 
 def haversine(lat1, lon1, lat2, lon2):
@@ -183,3 +185,18 @@ def test_declustering_matches_all_pairs(spark):
                     best = (key, mid, lag)
         want[eid] = ("mainshock", eid) if best is None else ("aftershock" if best[2] >= 0 else "foreshock", best[1])
     assert got == want
+
+
+def test_average_near_a_tie_and_repeated_upsert_keys(spark):
+    total = spark.sql("SELECT CAST(0.999999 AS DECIMAL(20, 6)) AS total, 2000L AS n")
+    assert total.select(rounded_average(F.col("total"), F.col("n"), 3)).first()[0] == 0.0
+    twice = spark.createDataFrame([("a", 1), ("a", 2)], "id string, n int")
+    with pytest.raises(Exception, match="repeated key"):
+        upsert(twice.limit(0), twice, ["id"]).collect()
+
+
+def test_partitioned_write_after_a_stop_before_the_manifest(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 1)], "day string, n int")
+    rows.write.partitionBy("day").parquet(f"{scratch_dir}/data/batch=00000001")
+    partitioned.write(rows, rows.select("day"), scratch_dir, "day")
+    assert [row.n for row in partitioned.read(spark, scratch_dir, "day").collect()] == [1]

@@ -38,7 +38,8 @@ def rounded_average(dec_sum: Column, count: Column, places: int, scale: int = 6)
     units = (F.abs(dec_sum) * F.lit(10 ** scale)).cast("decimal(38,0)")
     step = F.lit(10 ** (scale - places)).cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
-    q = F.floor((units * 2 + n * step) / (n * step * 2))
+    # Integral division: a decimal quotient would be rounded to a few places before any floor.
+    q = F.call_function("div", units * 2 + n * step, n * step * 2)
     return (F.signum(dec_sum) * q.cast("double")) / F.lit(float(10 ** places))
 
 

@@ -42,7 +42,7 @@ def gap_sequences(events: DataFrame, keys: list[str], time_col: str, max_gap: dt
                     F.col("_prev_last").isNull() | (F.col("_t") - F.col("_prev_last") > gap)) \
         .otherwise(F.col("_t") - F.col("_prev") > gap)
     ev = ev.withColumn("_start", starts.cast("int")) \
-        .withColumn("_seg", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_seg", F.sum("_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     segs = ev.groupBy(*keys, "_b", "_seg").agg(
         F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.count(F.lit(1)).alias("_n"),
         F.max("_start").alias("_has_start"), *[e.alias(n) for n, e in measures.items()])

@@ -293,24 +293,15 @@ def review_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
         "net", "month", "events", "reviewed", "median_hours", "max_hours")
 
 
-def approx_distinct_events_daily(spark: SparkSession, tables_dir: str, relative_error: float = 0.01,
-                                 exact_below: int = 2000) -> DataFrame:
-    """Distinct events per UTC fetch day: a HyperLogLog++ estimate, exact for small days.
-
-    Sketches merge across tasks, so a large day costs one small sketch per
-    task in the shuffle. Below ``exact_below`` an estimate's relative error
-    from hash collisions can exceed the target, and such days are small by
-    definition, so their distinct (day, id) pairs are counted exactly.
+def approx_distinct_events_daily(spark: SparkSession, tables_dir: str, precision: int = 16) -> DataFrame:
+    """Estimated distinct events per UTC fetch day, from one mergeable sketch per day.
+
+    A sketch of 2**16 registers has a relative error of about 0.4%, and small days come out nearly exact.
     """
     snap = tables.quake_snapshots(spark, tables_dir).select(
         utc_date_of_instant("fetched_at").alias("fetch_day"), "id")
-    est = snap.groupBy("fetch_day").agg(F.approx_count_distinct("id", relative_error).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("fetch_day")
-    # One row per day: the small-day list is bounded by the calendar.
-    exact = snap.join(F.broadcast(small), "fetch_day", "left_semi").distinct() \
-        .groupBy("fetch_day").agg(F.count(F.lit(1)).alias("_exact"))
-    return est.join(exact, "fetch_day", "left").select(
-        "fetch_day", F.coalesce("_exact", "_est").cast("bigint").alias("distinct_events"))
+    return snap.groupBy("fetch_day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", precision)).alias("distinct_events"))
 
 
 def approx_top_cells(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:

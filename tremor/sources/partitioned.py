@@ -43,7 +43,8 @@ def write(rows: DataFrame, touched: DataFrame, location: str, key: str, layout:
     partitioned by on disk (``key`` itself by default, or a coarser one).
     """
     spark = rows.sparkSession
-    batch = versioned.begin(spark, _manifest(location))
+    # A write that stopped before its manifest left a batch folder behind; take a number above it.
+    batch = max(versioned.begin(spark, _manifest(location)), versioned.next_folder(spark, _data(location), "batch="))
     folder = layout or key
     # Rebalance lets adaptive execution split a heavy partition and merge
     # small ones, so each folder gets few, evenly sized files.

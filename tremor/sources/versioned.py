@@ -81,6 +81,13 @@ def create_if_absent(spark: SparkSession, location: str, schema: StructType) ->
         write(spark.createDataFrame([], schema).coalesce(1), location)
 
 
+def next_folder(spark: SparkSession, location: str, prefix: str) -> int:
+    """One more than the highest number among the folders ``<prefix><number>``, finished or not."""
+    fs, path, _ = _fs(spark, location)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return max([int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)], default=0) + 1
+
+
 def begin(spark: SparkSession, location: str) -> int:
     """Number of the next version, for a build that writes several tables into it."""
     existing = _versions(spark, location)
