@@ -185,7 +185,7 @@ class TextEncoder:
         self.known.update((part, b"".join(map(ids.__getitem__, row))) for part, row in zip(parts, words))
 
 
-def _encoder(table: PairTable, pattern: str) -> TextEncoder:
+def worker_encoder(table: PairTable, pattern: str) -> TextEncoder:
     """The encoder of this Python worker, which serves many tasks."""
     key = (table.digest, pattern)
     if key not in _encoders:
@@ -200,7 +200,7 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
 
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(table, pattern)
+        encoder = worker_encoder(table, pattern)
         for texts in batches:
             yield pa.array([ids for _, block in blocks(texts, BLOCK_BYTES) for ids in encoder(block)], pa.binary())
 
@@ -231,7 +231,7 @@ def encode_and_decode(text: Column, ranks: dict[bytes, int], pattern: str = SPLI
 
     @F.arrow_udf("token_ids binary, decoded binary")
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = _encoder(table, pattern), token_bytes(ranks)
+        encoder, decoder = worker_encoder(table, pattern), token_bytes(ranks)
         for texts in batches:
             packed = [ids for _, block in blocks(texts, BLOCK_BYTES) for ids in encoder(block)]
             yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(map(decoder, packed), pa.binary())], ["token_ids", "decoded"])
