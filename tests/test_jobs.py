@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tremor.plans import export, feed, snapshots
+from tremor.plans import export, feed, incremental, snapshots
 from tremor.schemas import PROPERTY_NAMES, RAW_COLUMNS, raw_column_name
 from tremor.streaming import snapshot_jobs
 
@@ -389,3 +389,20 @@ def test_fact_keys_equal_dimension_lookups(spark, data_dir, tables):
                        if (r["latitude"] is not None and not -90 <= r["latitude"] <= 90)
                        or (r["longitude"] is not None and not -180 <= r["longitude"] <= 180)
                        or (r["depth"] is not None and r["depth"] < 0)}
+
+
+@pytest.mark.parametrize("stopped_at", ["replace_rows", "write_days"])
+def test_daily_stats_stream_resumes_after_a_stop(spark, sf0001, scratch_dir, monkeypatch, stopped_at):
+    want = Counter(map(tuple, snapshot_jobs.stream_daily_stats(spark, sf0001, location=f"{scratch_dir}/clean").collect()))
+    loc = f"{scratch_dir}/stopped"
+    snapshot_jobs._prepare_raw_state(spark, sf0001, loc, stats=True)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, stopped_at, stop)
+        with pytest.raises(Exception, match="stopped"):
+            snapshot_jobs.stream_daily_stats(spark, sf0001, location=loc)
+    got = Counter(map(tuple, snapshot_jobs.stream_daily_stats(spark, sf0001, location=loc).collect()))
+    assert got == want

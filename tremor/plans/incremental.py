@@ -55,8 +55,9 @@ def write_state(state: DataFrame, touched: DataFrame, location: str) -> None:
     partitioned.write(_with_layout(state), touched, location, PART, layout=LAYOUT)
 
 
-def read_state(spark: SparkSession, location: str) -> DataFrame:
-    return partitioned.read(spark, location, PART, layout=LAYOUT).select(*RAW_COLUMNS, *ORDER)
+def read_state(spark: SparkSession, location: str, months: DataFrame | None = None) -> DataFrame:
+    """The stored state, or only the month partitions listed in ``months``."""
+    return partitioned.read(spark, location, PART, layout=LAYOUT, only=months).select(*RAW_COLUMNS, *ORDER)
 
 
 def create_state(raw: DataFrame, location: str) -> None:
@@ -64,32 +65,31 @@ def create_state(raw: DataFrame, location: str) -> None:
     partitioned.write(rows, rows.select(PART), location, PART, layout=LAYOUT)
 
 
-def apply_to_state(location: str, rows: DataFrame, applied_location: str,
-                   newer_only: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Apply ``rows`` (raw columns plus fetch order) to the stored state, rewriting only touched months.
+def choose_applied(location: str, rows: DataFrame, applied_location: str, newer_only: bool = True) -> DataFrame:
+    """The ``rows`` (raw columns plus fetch order) that change the stored state, written and read back.
 
-    With ``newer_only`` a row applies only when fetched later than the stored
-    one; otherwise every row overwrites (a batch upsert). Returns (state
-    before, applied rows), both readable after the call.
+    With ``newer_only`` a row applies only when fetched later than the stored one; otherwise every row
+    applies (a batch upsert). Each row carries the origin time and month of the version it replaces.
     """
     spark = rows.sparkSession
-    before = read_state(spark, location)
-    stored = before.select("id", F.struct(*ORDER).alias("_stored"), state_part().alias("_old_part"))
+    # The semi-join keeps the stored side small before it meets the batch, whichever side is larger.
+    stored = read_state(spark, location).select(
+        "id", F.struct(*ORDER).alias("_stored"), F.col("time").alias("_old_time"), state_part().alias("_old_part")) \
+        .join(rows.select("id"), "id", "left_semi")
     applied = rows.join(stored, "id", "left")
     if newer_only:
         applied = applied.where(F.col("_stored").isNull() | (F.struct(*ORDER) > F.col("_stored")))
-    applied = applied.drop("_stored")
-    versioned.write(applied, applied_location)
-    applied = versioned.read(spark, applied_location)
+    versioned.write(applied.drop("_stored"), applied_location)
+    return versioned.read(spark, applied_location)
+
+
+def replace_rows(location: str, applied: DataFrame) -> None:
+    """Put the rows of ``choose_applied`` into the stored state, rewriting only the months they touch."""
     touched = applied.select(state_part().alias(PART)) \
         .unionByName(applied.where(F.col("_old_part").isNotNull()).select(F.col("_old_part").alias(PART))) \
         .distinct()
-    applied = applied.drop("_old_part")
-    current = partitioned.read(spark, location, PART, layout=LAYOUT)
-    kept = current.join(touched, PART, "left_semi").join(applied.select("id"), "id", "left_anti") \
-        .select(*RAW_COLUMNS, *ORDER)
-    write_state(kept.unionByName(applied), touched, location)
-    return before, applied
+    kept = read_state(applied.sparkSession, location, touched).join(applied.select("id"), "id", "left_anti")
+    write_state(kept.unionByName(applied.select(*RAW_COLUMNS, *ORDER)), touched, location)
 
 
 def last_fetched_rows(snap: DataFrame) -> DataFrame:
@@ -97,19 +97,24 @@ def last_fetched_rows(snap: DataFrame) -> DataFrame:
     order = last_fetched()
     packed = with_properties(snap).select(
         "id", order[0].alias("_fetched_at"), order[1].alias("_fetch_id"), *flat_columns()[1:])
-    latest = latest_by_key(packed, ["id"], ORDER, payload=ORDER + RAW_COLUMNS[1:-1])
-    return conform(latest).join(latest.select("id", *ORDER), "id")
+    return conform(latest_by_key(packed, ["id"], ORDER, payload=ORDER + RAW_COLUMNS[1:-1]), keep=tuple(ORDER))
+
+
+def event_days(rows: DataFrame, time_col: str = "time") -> DataFrame:
+    return rows.where(F.col(time_col).isNotNull()) \
+        .select(epoch_millis_to_ntz(time_col).cast("date").alias("event_date"))
 
 
-def event_days(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("time").isNotNull()) \
-        .select(epoch_millis_to_ntz("time").cast("date").alias("event_date"))
+def affected_days(applied: DataFrame) -> DataFrame:
+    """UTC days of the applied rows and of the versions they replace."""
+    return event_days(applied, "_old_time").unionByName(event_days(applied)).distinct()
 
 
-def affected_days(state: DataFrame, applied: DataFrame) -> DataFrame:
-    """UTC days of the replaced rows' old and new versions."""
-    old = state.join(applied.select("id"), "id", "left_semi")
-    return event_days(old).unionByName(event_days(applied)).distinct()
+def refresh_days(state_location: str, days: DataFrame, stats_location: str) -> None:
+    """Recompute the statistics of ``days`` from the months of the stored state that hold them."""
+    months = days.select(F.date_format("event_date", "yyyy-MM").alias(PART)).distinct()
+    state = read_state(days.sparkSession, state_location, months)
+    write_days(stats_for_days(state, days), days, stats_location)
 
 
 def stats_for_days(raw: DataFrame, days: DataFrame | None) -> DataFrame:
@@ -137,7 +142,7 @@ def upsert_state(location: str, batch: DataFrame) -> DataFrame:
         create_state(rows.select(*RAW_COLUMNS), location)
     else:
         applied = f"{location.rstrip('/')}/applied/v{versioned.begin(spark, location + '/applied'):08d}"
-        apply_to_state(location, rows, applied, newer_only=False)
+        replace_rows(location, choose_applied(location, rows, applied, newer_only=False))
     return read_state(spark, location).select(*RAW_COLUMNS)
 
 
@@ -164,7 +169,7 @@ def refresh_daily_stats_incremental(spark: SparkSession, tables_dir: str,
     state = read_state(spark, f"{base}/state")
     write_days(stats_for_days(state, None), full_days(state), f"{base}/stats")
     rows = last_fetched_rows(tables.quake_snapshots(spark, tables_dir))
-    before, applied = apply_to_state(f"{base}/state", rows, f"{base}/applied")
-    days = affected_days(before, applied)
-    write_days(stats_for_days(read_state(spark, f"{base}/state"), days), days, f"{base}/stats")
+    applied = choose_applied(f"{base}/state", rows, f"{base}/applied")
+    replace_rows(f"{base}/state", applied)
+    refresh_days(f"{base}/state", affected_days(applied), f"{base}/stats")
     return read_days(spark, f"{base}/stats")

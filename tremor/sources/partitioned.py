@@ -48,7 +48,7 @@ def write(rows: DataFrame, touched: DataFrame, location: str, key: str, layout:
     folder = layout or key
     # Rebalance lets adaptive execution split a heavy partition and merge
     # small ones, so each folder gets few, evenly sized files.
-    (rows.hint("rebalance", folder).sortWithinPartitions(folder)
+    (rows.hint("rebalance", folder).sortWithinPartitions(folder, key)
      .write.mode("errorifexists").partitionBy(folder)
      .parquet(f"{_data(location)}/batch={batch:08d}"))
     entries = touched.select(key).distinct().withColumn("batch", F.lit(batch))
@@ -59,11 +59,25 @@ def write(rows: DataFrame, touched: DataFrame, location: str, key: str, layout:
     return batch
 
 
-def read(spark: SparkSession, location: str, key: str, layout: str | None = None) -> DataFrame:
-    """Current rows: for every partition, the rows of the batch the manifest names."""
+def read(spark: SparkSession, location: str, key: str, layout: str | None = None,
+         only: DataFrame | None = None) -> DataFrame:
+    """Current rows: for every partition, the rows of the batch the manifest names.
+
+    Only the folders of batches that still hold current partitions are opened. With ``only`` (one
+    column ``key``) the result, and the scan, are limited to those partitions.
+    """
     manifest = versioned.read(spark, _manifest(location))
-    data = spark.read.option("basePath", _data(location)).parquet(f"{_data(location)}/batch=*")
     # One manifest row per partition value: bounded by the partitioning.
+    live = manifest.collect()
+    chosen = live
+    if only is not None:
+        wanted = {row[key] for row in manifest.join(only, key, "left_semi").collect()}
+        chosen = [row for row in live if row[key] in wanted]
+    folders = sorted({row["batch"] for row in chosen or live})
+    data = spark.read.option("basePath", _data(location)) \
+        .parquet(*[f"{_data(location)}/batch={batch:08d}" for batch in folders])
+    if only is not None:
+        data = data.where(F.col(key).isin([row[key] for row in chosen]))
     current = data.join(F.broadcast(manifest), [key, "batch"], "left_semi").drop("batch")
     if layout and layout != key:
         current = current.drop(layout)

@@ -39,7 +39,9 @@ class RawFolder:
     """Micro-batch handler: apply last-fetched snapshot rows to the raw state.
 
     With ``stats`` it also recomputes the daily statistics of the days the
-    batch touched (old and new versions of every replaced event).
+    batch touched (old and new versions of every replaced event). Those days
+    are stored before the state changes: a batch replayed after a stop finds
+    nothing newer than the state, but still knows which days to recompute.
     """
 
     def __init__(self, location: str, stats: bool = False):
@@ -51,20 +53,24 @@ class RawFolder:
         loc = self.location
         versioned.write_part(batch.where(F.col("properties").isNull()).select("fetch_id", "fetched_at", "id"),
                              f"{loc}/quarantine", epoch_id)
-        before, applied = I.apply_to_state(f"{loc}/state", I.last_fetched_rows(batch),
-                                           f"{loc}/applied/part={epoch_id:08d}")
+        applied = I.choose_applied(f"{loc}/state", I.last_fetched_rows(batch), f"{loc}/applied/part={epoch_id:08d}")
+        days_at = f"{loc}/days/part={epoch_id:08d}"
         if self.stats:
-            days = I.affected_days(before, applied)
-            current = I.read_state(spark, f"{loc}/state")
-            I.write_days(I.stats_for_days(current, days), days, f"{loc}/stats")
+            days = I.affected_days(applied)
+            if versioned.exists(spark, days_at):
+                days = days.unionByName(versioned.read(spark, days_at)).distinct()
+            versioned.write(days, days_at)
+        I.replace_rows(f"{loc}/state", applied)
+        if self.stats:
+            I.refresh_days(f"{loc}/state", versioned.read(spark, days_at), f"{loc}/stats")
 
 
 def _prepare_raw_state(spark: SparkSession, tables_dir: str, loc: str, stats: bool) -> None:
     if not partitioned.exists(spark, f"{loc}/state"):
         I.create_state(tables.raw_quakes(spark, tables_dir), f"{loc}/state")
-        if stats:
-            state = I.read_state(spark, f"{loc}/state")
-            I.write_days(I.stats_for_days(state, None), I.full_days(state), f"{loc}/stats")
+    if stats and not partitioned.exists(spark, f"{loc}/stats"):
+        state = I.read_state(spark, f"{loc}/state")
+        I.write_days(I.stats_for_days(state, None), I.full_days(state), f"{loc}/stats")
 
 
 def ingest_snapshot_stream(spark: SparkSession, tables_dir: str, location: str | None = None,
