@@ -149,7 +149,7 @@ def test_exact_rounding_half_away_from_zero(spark):
     assert got == [1.001, -1.001, 0.667, 0.002]
 
 
-def test_declustering_matches_all_pairs(spark):
+def test_declustering_matches_the_walk_from_the_largest_event(spark):
     from tremor.plans.clustering import decluster
 
     rnd = random.Random(5)
@@ -172,21 +172,29 @@ def test_declustering_matches_all_pairs(spark):
     def days(m):
         return 10 ** (0.032 * m + 2.7389) if m >= 6.5 else 10 ** (0.5409 * m - 0.547)
 
-    want = {}
-    for eid, et, em, ela, elo in rows:
-        best = None
-        for mid, mt, mm, mla, mlo in rows:
-            if (-mm, mt, mid) >= (-em, et, eid):
-                continue
+    want, mainshocks = {}, []
+    for eid, et, em, ela, elo in sorted(rows, key=lambda row: (-row[2], row[1], row[0])):
+        for mid, mt, mm, mla, mlo in mainshocks:
             lag = (et - mt).total_seconds() / 86400
             if haversine(ela, elo, mla, mlo) <= km(mm) and abs(lag) <= days(mm):
-                key = (-mm, mt, mid)
-                if best is None or key < best[0]:
-                    best = (key, mid, lag)
-        want[eid] = ("mainshock", eid) if best is None else ("aftershock" if best[2] >= 0 else "foreshock", best[1])
+                want[eid] = ("aftershock" if lag >= 0 else "foreshock", mid)
+                break
+        else:
+            mainshocks.append((eid, et, em, ela, elo))
+            want[eid] = ("mainshock", eid)
     assert got == want
 
 
+def test_density_clusters_cross_the_date_line(spark):
+    from tremor.plans.clustering import density_clusters
+
+    points = [(10.1, 179.9)] * 12 + [(10.1, -179.9)] * 15 + [(10.1, -179.4)] * 3 + [(-40.2, 20.2)] * 10 + [(60.0, 60.0)]
+    events = spark.createDataFrame([(str(k), lat, lon, 1.0) for k, (lat, lon) in enumerate(points)],
+                                   "id string, latitude double, longitude double, mag double")
+    found = density_clusters(events).select("dense_cells", "events", "border_events").collect()
+    assert sorted(map(tuple, found)) == [(1, 10, 0), (2, 30, 3)]
+
+
 def test_average_near_a_tie_and_repeated_upsert_keys(spark):
     total = spark.sql("SELECT CAST(0.999999 AS DECIMAL(20, 6)) AS total, 2000L AS n")
     assert total.select(rounded_average(F.col("total"), F.col("n"), 3)).first()[0] == 0.0

@@ -248,28 +248,36 @@ def stg_quakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stg_quakes_from(tables.raw_quakes(spark, tables_dir))
 
 
-def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dim_location(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Location dimension, written as a table and read back."""
     df = dim_location_from(stg_quakes(spark, tables_dir))
-    return _write_and_read(spark, df, "dim_location")
+    return _write_and_read(spark, df, location or run_dir(spark, "dim_location"))
 
 
-def dim_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dim_source(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Source dimension, written as a table and read back."""
     df = dim_source_from(stg_quakes(spark, tables_dir))
-    return _write_and_read(spark, df, "dim_source")
+    return _write_and_read(spark, df, location or run_dir(spark, "dim_source"))
 
 
-def fact_quakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_quakes(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Event fact, written as a table and read back."""
     df = fact_quakes_from(stg_quakes(spark, tables_dir))
-    return _write_and_read(spark, df, "fact_quakes")
+    return _write_and_read(spark, df, location or run_dir(spark, "fact_quakes"))
 
 
-def daily_location_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_location_stats(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Ranked daily location statistics, written in report order and read back."""
     df = daily_location_stats_from(stg_quakes(spark, tables_dir))
-    return _write_and_read(spark, df, "daily_location_stats")
+    return _write_and_read(spark, df, location or run_dir(spark, "daily_location_stats"))
+
+
+def dim_date(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, location: str | None = None) -> DataFrame:
+    """Calendar dimension up to ``as_of`` (by default the day of the newest event version), written and read back."""
+    if as_of is None:
+        newest = tables.raw_quakes(spark, tables_dir).agg(F.max("updated").alias("millis"))
+        as_of = newest.select(epoch_millis_to_ntz("millis").cast("date")).first()[0] or CALENDAR_START
+    return _write_and_read(spark, dim_date_from(spark, as_of), location or run_dir(spark, "dim_date"))
 
 
 def most_active_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +294,7 @@ def build_marts_job(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.da
     return model_row_counts(spark, models)
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    location = run_dir(spark, name)
+def _write_and_read(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
+    """Replace the table at ``location`` by a new version."""
     versioned.write(df, location)
     return versioned.read(spark, location)

@@ -73,15 +73,18 @@ def snapshot_batch(snap: DataFrame, order: list[Column] | None = None) -> DataFr
     return conform(latest)
 
 
+def same_value(t: Column, b: Column, name: str) -> Column:
+    """One column equal in a stored and a batch row (NULL equals NULL, coordinates parsed)."""
+    if name == "coordinates":
+        return parse_coordinates(t.getField(name)).eqNullSafe(parse_coordinates(b.getField(name)))
+    return t.getField(name).eqNullSafe(b.getField(name))
+
+
 def same_raw_row(t: Column, b: Column) -> Column:
-    """Stored and batch rows equal in all 28 non-key columns (NULL equals NULL, coordinates parsed)."""
+    """Stored and batch rows equal in all 28 non-key columns."""
     cond = F.lit(True)
     for name in RAW_COLUMNS[1:]:
-        if name == "coordinates":
-            eq = parse_coordinates(t.getField(name)).eqNullSafe(parse_coordinates(b.getField(name)))
-        else:
-            eq = t.getField(name).eqNullSafe(b.getField(name))
-        cond = cond & eq
+        cond = cond & same_value(t, b, name)
     return cond
 
 
