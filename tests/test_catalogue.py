@@ -6,6 +6,7 @@ from tremor.plans import export, feed
 from tremor.plans.catalogue import unify_reports
 from tremor.plans.incremental import create_state, read_state
 from tremor.schemas import FEED_PAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from tremor.sources.feed_pages import classify_pages, page_status
 
 
 def raw_table(spark, rows):
@@ -39,3 +40,12 @@ def test_only_changed_rows_reach_the_warehouse_copy(spark, scratch_dir):
     assert found == [("a", "updated", ["place"], ["place"]), ("d", "inserted", [], [])]
     assert {(r.id, r.mag, r.place) for r in read_state(spark, scratch_dir).collect()} == {("a", 1.0, None), ("b", 2.0, None), ("c", None, None), ("d", 4.0, None)}
     assert export.sync_changes(raw_table(spark, new), scratch_dir).count() == 0
+
+
+def test_bodies_that_are_not_one_document_are_malformed(spark):
+    now, good = dt.datetime(2024, 1, 1), '{"features": []}'
+    bodies = {good: "ok", good + "\n": "ok", "": "malformed_json", "  ": "malformed_json", good + " x": "malformed_json",
+              good + good: "malformed_json", good + "," + good: "malformed_json", good[:-1]: "malformed_json", "[]": "missing_features", "{}": "missing_features"}
+    pages = spark.createDataFrame([(k, now, now, now, "n", None, 200, body) for k, body in enumerate(bodies)], FEED_PAGE_SCHEMA)
+    for reader in (classify_pages, page_status):
+        assert [r.page_status for r in reader(pages).orderBy("page_id").collect()] == list(bodies.values())
