@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -156,15 +157,20 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(documents, texts)
     assert max(load.values()) < 1.3 * sum(load.values()) / 8
 
 
-def test_fingerprints_of_edited_texts(documents, texts):
-    found = by_id(fingerprints.compare_edited(documents))
-    order = [text or "" for text in reversed(texts)]
-    for k, text in enumerate(order):
-        row, following = found[3 * (len(texts) - 1 - k) + 1], order[(k + 1) % len(order)]
-        half = len(text) // 2
-        assert row.n_chars == len(text) and row.edited_sha256 == digest(text[:len(text) - half] + following[:half])
-        assert 0 <= row.near_edited <= 1 and (row.near_next == 1 or text != following)
+def test_fingerprints_tell_how_alike_texts_are(documents, texts):
+    half = F.substring("text", F.lit(1), F.floor(F.length("text") / 2).cast("int"))
+    columns = documents.select("doc_id", "text", half.alias("half"), F.upper("text").alias("loud"), F.lit("something else").alias("other"))
+    found = by_id(fingerprints.compare(columns, "text", ["half", "loud", "other"]))
     assert len({found[3 * k + 1].fingerprint for k, text in enumerate(texts) if text == texts[0]}) == 1
+    for k, text in enumerate(texts):
+        row, some = found[3 * k + 1], SPACE.search(text or "")
+        assert (row.fingerprint != "") == bool(some)
+        assert row.near_other == 0 if some else row.in_other is None
+        if "straße" not in (text or ""):  # capital letters of this word are other letters
+            assert row.near_loud == 1 and row.fingerprint == row.loud_fingerprint
+        assert 0 <= row.near_half <= 1
+    long = found[3 * next(k for k, text in enumerate(texts) if text and len(text) > 50_000) + 1]
+    assert 0.4 < long.near_half < 0.6 and 0.4 < long.in_half < 0.6
 
 
 def test_url_rules_and_classifier(spark):
@@ -188,18 +194,21 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert all(row.predicted == (row.doc_id % 4 == 0) for row in judged) and judged
 
     speech = spark.createDataFrame([(k, " ".join(draw.choices(["la", "que", "sur"] if k % 2 else ["und", "der", "zu"], k=9)),
-                                     "xx" if k % 2 else "yy") for k in range(200)] + [(900, "123", "xx"), (901, None, None)],
+                                     "xx" if k % 2 else "yy") for k in range(200)] + [(900, "123", "xx"), (901, None, None), (902, "la que sur " * 120_000, None)],
                                    "doc_id long, text string, lang string")
     found = by_id(language.held_out_predictions(speech))
     assert all(found[k].lang_pred == ("xx" if k % 2 else "yy") for k in range(200))
     assert found[900].lang_pred == found[901].lang_pred == "und"
+    whole = language.byte_runs(pa.array(["la que sur " * 120_000]))[0]
+    tree = language.train(speech.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2))["xx"]
+    assert found[902].lang_pred == "xx" and found[902].bits == pytest.approx(tree.bits(whole).sum())
 
 
 def test_empty_tables_give_empty_results(spark, empty, ranks):
     benchmark, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")
     results = [byte_pairs.round_trip(empty, ranks), sections.tokens_by_line(empty, ranks), decontamination.contamination_report(empty, benchmark),
                near_duplicates.near_duplicates(empty), repeats.repeats_report(empty), shards.shard_documents(empty),
-               fingerprints.compare_edited(empty), urls.filter_urls(spark.createDataFrame([], "page_id long, url string")),
+               fingerprints.compare(empty, "text", ["source"]), urls.filter_urls(spark.createDataFrame([], "page_id long, url string")),
                toxicity.score_documents(empty, labels), language.held_out_predictions(empty)]
     assert [frame.count() for frame in results] == [0] * len(results)
 

@@ -67,6 +67,21 @@ def containment(part: Column, whole: Column) -> Column:
     return F.when(F.size(part) > 0, F.size(F.array_intersect(part, whole)) / F.size(part))
 
 
+def compare(documents: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Add the ``fingerprint`` of a text column and how it compares with other text columns of the same row.
+
+    Each other column ``x`` gives ``x_fingerprint``, ``near_x`` (likeness) and ``in_x`` (containment of the
+    text in it). Columns of those names are replaced. A null text counts as an empty one.
+    """
+    kept = documents.withColumns({"_kept": fingerprint(F.col(text)), **{f"_kept_{name}": fingerprint(F.col(name)) for name in others}})
+    found = {"fingerprint": as_text(F.col("_kept"))}
+    for name in others:
+        other = F.col(f"_kept_{name}")
+        found |= {f"{name}_fingerprint": as_text(other), f"near_{name}": likeness(F.col("_kept"), other),
+                  f"in_{name}": containment(F.col("_kept"), other)}
+    return kept.withColumns(found).drop("_kept", *(f"_kept_{name}" for name in others))
+
+
 def with_next(documents: DataFrame, columns: list[str], rows_per_range: int = 2000, max_ranges: int = 4000) -> DataFrame:
     """Add ``next_<column>`` from the row with the next lower ``doc_id``; after the lowest comes the highest.
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tremor.llm.words import blocks, text_bytes
 
 DEPTH = 3
+#: Bytes whose contexts a task looks up together; it needs about 50 times as much memory.
+PIECE_BYTES = 1 << 20
 UNDETERMINED = "und"
 
 
@@ -112,14 +114,14 @@ def identify(text: Column, trees: dict[str, ContextTree]) -> Column:
     @F.arrow_udf("lang_pred string, score double, bits double")
     def shortest(texts: pa.Array) -> pa.Array:
         parts = []
-        for _, block in blocks(texts):
+        for _, block in blocks(texts, PIECE_BYTES):
             runs, starts = byte_runs(block)
-            grams, where = np.unique(runs, return_inverse=True)
             bits = np.zeros((len(trees) or 1, len(block)))
             full = np.flatnonzero(np.diff(starts))
-            for k, tree in enumerate(trees.values()):
-                if len(full):
-                    bits[k, full] = np.add.reduceat(tree.bits(grams)[where], starts[full])
+            for at in range(0, len(runs), PIECE_BYTES):  # only a text with a block of its own takes several turns
+                grams, where = np.unique(runs[at:at + PIECE_BYTES], return_inverse=True)
+                for k, tree in enumerate(trees.values()):
+                    bits[k, full] += np.add.reduceat(tree.bits(grams)[where], starts[full] if at == 0 else [0])
             best = bits.argmin(axis=0)
             least = bits.min(axis=0)
             share = 1 / np.exp2(np.maximum(least - bits, -1000)).sum(axis=0)
