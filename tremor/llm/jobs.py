@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremor.llm import byte_pairs, decontamination, fingerprints, language, near_duplicates, repeats, sections, shards, toxicity, urls
+from tremor.llm import byte_pairs, decontamination, language, near_duplicates, repeats, sections, shards, toxicity, urls
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -55,11 +55,6 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.repeats_report(table(spark, tables_dir, "documents"))
 
 
-def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are."""
-    return fingerprints.compare_edited(table(spark, tables_dir, "documents"))
-
-
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, with the labelled examples that speak for it."""
     return toxicity.score_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
