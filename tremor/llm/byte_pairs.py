@@ -201,8 +201,8 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(table, pattern)
-        for texts in batches:
-            yield pa.array([ids for _, block in blocks(texts, BLOCK_BYTES) for ids in encoder(block)], pa.binary())
+        for _, block in (found for texts in batches for found in blocks(texts, BLOCK_BYTES)):
+            yield pa.array(encoder(block), pa.binary())
 
     return packed_ids(text)
 
@@ -232,8 +232,8 @@ def encode_and_decode(text: Column, ranks: dict[bytes, int], pattern: str = SPLI
     @F.arrow_udf("token_ids binary, decoded binary")
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = worker_encoder(table, pattern), token_bytes(ranks)
-        for texts in batches:
-            packed = [ids for _, block in blocks(texts, BLOCK_BYTES) for ids in encoder(block)]
+        for _, block in (found for texts in batches for found in blocks(texts, BLOCK_BYTES)):
+            packed = encoder(block)
             yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(map(decoder, packed), pa.binary())], ["token_ids", "decoded"])
 
     return both_ways(text)

@@ -74,12 +74,10 @@ def _set_keys(text: Column) -> Column:
 
 def _set_values(text: Column) -> Column:
     @F.arrow_udf("array<long>")
-    def values(texts: pa.Array) -> pa.Array:
-        parts = []
-        for _, block in blocks(texts):
+    def values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, block in (found for texts in batches for found in blocks(texts)):
             hashes, sizes, _ = _shingle_sets(block)
-            parts.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(hashes.view(np.int64))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
+            yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(hashes.view(np.int64)))
 
     return values(text)
 

@@ -21,6 +21,8 @@ from tremor.session import shared_dir
 
 WINDOW = 35
 PHRASE = 12
+#: Text whose windows are counted together. A run stays whole however many groups there are.
+GROUP_BYTES = 4 << 20
 
 
 def _lowest(values: np.ndarray, size: int) -> np.ndarray:
@@ -57,7 +59,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, text: str = "text
 
     ``spans`` packs starts and ends, sorted by start, as 32-bit integers; spans may touch or overlap.
     """
-    groups = group_count(documents, text)
+    groups = group_count(documents, text, GROUP_BYTES)
     keyed = documents.select(F.xxhash64(text).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,13 +89,12 @@ def _without(text: Column, spans: Column) -> Column:
     """Struct of ``n_words``, ``n_removed`` and ``kept``, the other words joined by one space."""
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        parts = []
-        for row, block in blocks(texts):
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for block, spans in ((block, spans.slice(row, len(block))) for texts, spans in batches for row, block in blocks(texts)):
             tokens = tokenize(block, WHITE_SPACE)
             n = len(tokens.hashes)
             edges = np.zeros(n + 1, np.int64)
-            for k, packed in enumerate(spans.slice(row, len(block))):
+            for k, packed in enumerate(spans):
                 if packed.is_valid:
                     both = np.concatenate([np.frombuffer(x.as_buffer(), "<i4").reshape(-1, 2) for x in packed.values]) + tokens.first[k]
                     np.add.at(edges, both[:, 0], 1)
@@ -110,10 +111,8 @@ def _without(text: Column, spans: Column) -> Column:
             whole = data.tobytes()
             kept_texts = [whole[a:max(b - 1, a)].decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             words = np.diff(tokens.first)
-            parts.append(pa.StructArray.from_arrays([pa.array(words), pa.array(words - np.diff(sums)), pa.array(kept_texts, pa.string())],
-                                                    ["n_words", "n_removed", "kept"]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
-            [("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
+            yield pa.StructArray.from_arrays([pa.array(words), pa.array(words - np.diff(sums)), pa.array(kept_texts, pa.string())],
+                                             ["n_words", "n_removed", "kept"])
 
     return cut(text, spans)
 

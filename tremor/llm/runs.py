@@ -29,10 +29,10 @@ class Runs(NamedTuple):
     weights: np.ndarray
 
 
-def group_count(documents: DataFrame, text: str = "text") -> int:
-    """Groups that hold about ``GROUP_BYTES`` of text each."""
+def group_count(documents: DataFrame, text: str = "text", group_bytes: int = GROUP_BYTES) -> int:
+    """Groups that hold about ``group_bytes`` of text each."""
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return int(total // GROUP_BYTES) + 1
+    return int(total // group_bytes) + 1
 
 
 def small_side(rows: DataFrame, size: int) -> DataFrame:
@@ -71,8 +71,8 @@ def times_seen(runs: Runs) -> np.ndarray:
     order = np.argsort(runs.hashes)
     ordered = runs.hashes[order]
     first = np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
-    weights = np.repeat(runs.weights.astype(np.int64), runs.sizes)[order]
-    total = np.add.reduceat(weights, np.flatnonzero(first)) if len(order) else np.zeros(0, np.int64)
-    seen = np.empty(len(order), np.int64)
-    seen[order] = total[np.cumsum(first) - 1]
+    weights = np.repeat(runs.weights.astype(np.int32), runs.sizes)[order]
+    total = np.add.reduceat(weights, np.flatnonzero(first), dtype=np.int32) if len(order) else np.zeros(0, np.int32)
+    seen = np.empty(len(order), np.int32)
+    seen[order] = total[np.cumsum(first, dtype=np.int32) - 1]
     return seen
