@@ -163,13 +163,17 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        parts = [self._parts(text or "") for text in texts.to_pylist()]
-        new = set().union(*parts).difference(self.known)
+        distinct: dict[str, str] = {}  # rows share one string for each distinct part
+        rows = []
+        for text in texts:
+            parts = self._parts(text.as_py() or "")
+            rows.append(list(map(distinct.setdefault, parts, parts)))
+        new = [part for part in distinct if part not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
-            new = set().union(*parts)
-        self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, row)) for row in parts]
+            new = list(distinct)
+        self._learn(new)
+        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
     def _parts(self, text: str) -> list[str]:
         """Parts that are encoded one by one; all but the first lack the space before them."""
