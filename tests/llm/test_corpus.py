@@ -173,6 +173,18 @@ def test_fingerprints_tell_how_alike_texts_are(documents, texts):
     assert 0.4 < long.near_half < 0.6 and 0.4 < long.in_half < 0.6
 
 
+def test_likeness_of_short_texts_is_near_the_exact_one(spark):
+    draw = random.Random(11)
+    rows = []
+    for k in range(200):
+        words, others = ([f"{name}{k}x{draw.randrange(10**6)}" for _ in range(60)] for name in "ab")
+        rows.append((k, " ".join(words), " ".join(words[:30] + others[:30])))
+    found = fingerprints.compare(spark.createDataFrame(rows, "doc_id long, text string, edited string"), "text", ["edited"]).collect()
+    exact = 26 / (56 + 56 - 26)
+    assert all(row.near_edited > 0 for row in found)
+    assert sum(abs(row.near_edited - exact) for row in found) / len(found) < 0.07
+
+
 def test_url_rules_and_classifier(spark):
     pages = [(1, "http://A.Example.ORG/es/1?x", "example.org/es/", "block"), (2, "https://org/fr/", "org/", "allow"),
              (3, "https://example.org/en/17", "example.org/en/1", "block"), (4, "x://b.com/de/3#top", "com/de/", "block"),

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-#: One shingle hash in so many is kept.
-SCALE = 16
+#: One shingle hash in so many is kept. Short texts have few shingles, so a smaller share would miss what they have in common.
+SCALE = 2
 _LOWEST = -(2**63)
 
 
