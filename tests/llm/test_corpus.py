@@ -9,6 +9,7 @@ import zlib
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tremor.llm import (byte_pairs, decontamination, fingerprints, jobs, language, near_duplicates, repeats, sections,
@@ -129,7 +130,9 @@ def test_near_duplicate_groups_equal_brute_force(documents, texts):
     assert near_duplicates.keep_one_of_each(documents).count() == len(set(group.values()))
 
 
-def test_repeated_passages_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("group_windows", [repeats.GROUP_BYTES, 100])
+def test_repeated_passages_equal_brute_force(documents, texts, monkeypatch, group_windows):
+    monkeypatch.setattr(repeats, "GROUP_WINDOWS", group_windows, raising=False)
     split = [SPACE.findall(text or "") for text in texts]
     seen = {}
     for words in split:
@@ -143,6 +146,26 @@ def test_repeated_passages_equal_brute_force(documents, texts):
     assert repeats.remove_repeats(documents).columns == documents.columns
 
 
+def test_a_passage_in_many_texts_does_not_crowd_one_group(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 4000)
+    monkeypatch.setattr(repeats, "GROUP_WINDOWS", 2000, raising=False)
+    grouped = []
+
+    def watched(frame, find, schema, apply=GroupedData.applyInArrow):
+        def measured(group):
+            if sum(len(x.as_py()) for x in group.column("hashes")) > 8 * 2000:
+                raise ValueError("a group counts too many windows")
+            return find(group)
+        grouped.append(schema)
+        return apply(frame, measured, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    passage = " ".join(f"p{k}" for k in range(40))
+    rows = [(k, " ".join([f"a{k}x{n}" for n in range(30)] + [passage] + [f"b{k}x{n}" for n in range(30)])) for k in range(300)]
+    found = repeats.repeats_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert grouped and len(found) == 300 and all((row.n_words, row.n_removed) == (100, 40) for row in found)
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(documents, texts):
     rows = shards.shard_documents(documents.where("length(text) < 9000 OR text IS NULL")).collect()
     load, slots, homes = {}, {}, {}

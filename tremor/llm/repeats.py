@@ -2,8 +2,10 @@
 
 A window is a number of consecutive words of one text. Neighbouring windows that share their lowest-hashed
 phrase stay together as one run, and the phrase decides which group counts the run, so equal windows meet
-and a text sends few runs. Words of repeated windows are removed, judged on the corpus as it came in.
-Equal texts have equal answers, so they are counted as one text with a weight.
+and a text sends few runs. A phrase that many texts share would crowd its group, so groups are measured
+first, and the windows of crowded ones are counted one by one instead. Words of repeated windows are
+removed, judged on the corpus as it came in. Equal texts have equal answers, so they are counted as one
+text with a weight.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ WINDOW = 35
 PHRASE = 12
 #: Text whose windows are counted together. A run stays whole however many groups there are.
 GROUP_BYTES = 4 << 20
+#: Windows that one group counts at most. A word takes two bytes or more, so evenly filled groups stay below.
+GROUP_WINDOWS = GROUP_BYTES // 2
+#: A window with more than one in so many of all windows counted one by one is looked up by broadcast.
+FREQUENT = 10_000
 
 
 def _lowest(values: np.ndarray, size: int) -> np.ndarray:
@@ -54,6 +60,73 @@ def _window_runs(texts: pa.Array, keys: np.ndarray, window: int) -> tuple[Runs,
                 place[starts] - tokens.first[owner], weight[owner]), phrase[starts]
 
 
+def _block_runs(batches: Iterator[pa.RecordBatch], window: int, groups: int) -> Iterator[tuple[Runs, np.ndarray]]:
+    """Runs of every block of texts, and the group of each run."""
+    for batch in batches:
+        keys = batch.column("key").to_numpy()
+        for row, block in blocks(batch.column("text")):
+            runs, phrases = _window_runs(block, keys[row:row + len(block)], window)
+            yield runs, (mixed(phrases) % np.uint64(groups)).astype(np.int64)
+
+
+def _crowded_groups(keyed: DataFrame, window: int, groups: int) -> np.ndarray:
+    """Groups that would have to count more than ``GROUP_WINDOWS`` windows."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(groups, np.int64)
+        for runs, group in _block_runs(batches, window, groups):
+            total += np.bincount(group, runs.sizes, groups).astype(np.int64)
+        filled = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"group": filled.astype(np.int32), "windows": total[filled]})
+
+    sizes = keyed.mapInArrow(measure, "group int, windows long").groupBy("group").agg(F.sum("windows").alias("windows"))
+    return np.array([row.group for row in sizes.where(F.col("windows") > GROUP_WINDOWS).select("group").collect()], np.int64)
+
+
+def _sent_runs(keyed: DataFrame, window: int, groups: int, crowded: np.ndarray) -> DataFrame:
+    """Packed runs for all groups but the crowded ones."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, group in _block_runs(batches, window, groups):
+            kept = ~np.isin(group, crowded)
+            yield pack(Runs(runs.hashes[np.repeat(kept, runs.sizes)], *(column[kept] for column in runs[1:])), group[kept])
+
+    return keyed.mapInArrow(send, PACKED)
+
+
+def _crowded_spans(keyed: DataFrame, window: int, groups: int, crowded: np.ndarray) -> DataFrame:
+    """``key`` and ``spans`` of repeated windows in crowded groups, counted with partial sums.
+
+    Frequent windows, of which there are few, are looked up by broadcast, so no task gets all rows of one.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, group in _block_runs(batches, window, groups):
+            chosen = np.repeat(np.isin(group, crowded), runs.sizes)
+            within = np.arange(len(runs.hashes)) - np.repeat(np.cumsum(runs.sizes) - runs.sizes, runs.sizes)
+            each = lambda column: np.repeat(column, runs.sizes)[chosen]
+            yield pa.RecordBatch.from_pydict({
+                "hash": runs.hashes[chosen].view(np.int64), "key": each(runs.keys),
+                "start": (each(runs.starts) + within[chosen]).astype(np.int32), "weight": each(runs.weights).astype(np.int32)})
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, starts = (batch.column(name).to_numpy() for name in ("key", "start"))
+            first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1))[:len(keys)])
+            last = np.append(first[1:], len(keys))[:len(first)] - 1
+            spans = np.stack([starts[first], starts[last] + window], axis=1).astype("<i4")
+            yield pa.RecordBatch.from_pydict({"key": keys[first], "spans": pa.array([span.tobytes() for span in spans], pa.binary())})
+
+    windows = keyed.mapInArrow(send, "hash long, key long, start int, weight int").checkpoint()
+    again = windows.groupBy("hash").agg(F.sum("weight").alias("seen")).where("seen > 1").checkpoint()
+    often = F.col("seen") > windows.count() / FREQUENT
+    frequent = F.broadcast(again.where(often).select("hash"))
+    found = windows.join(frequent, "hash", "left_semi").union(
+        windows.join(frequent, "hash", "left_anti").join(again.where(~often).select("hash"), "hash", "left_semi"))
+    return (found.select("key", "start").distinct().repartition("key").sortWithinPartitions("key", "start")
+            .mapInArrow(join_up, "key long, spans binary"))
+
+
 def repeated_spans(documents: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
     """Spans of words that repeated windows cover, by ``key``, the hash of the text they lie in.
 
@@ -61,13 +134,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, text: str = "text
     """
     groups = group_count(documents, text, GROUP_BYTES)
     keyed = documents.select(F.xxhash64(text).alias("key"), F.col(text).alias("text")).where("text IS NOT NULL")
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("key").to_numpy()
-            for row, block in blocks(batch.column("text")):
-                runs, phrases = _window_runs(block, keys[row:row + len(block)], window)
-                yield pack(runs, (mixed(phrases) % np.uint64(groups)).astype(np.int64))
+    crowded = _crowded_groups(keyed, window, groups)
 
     def find(group: pa.Table) -> pa.Table:
         runs = unpack(group)
@@ -81,7 +148,9 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, text: str = "text
         spans = [part.T.astype("<i4").tobytes() for part in np.split(found[1:], first[1:], axis=1)] if len(keys) else []
         return pa.table({"key": pa.array(keys, pa.int64()), "spans": pa.array(spans, pa.binary())})
 
-    found = keyed.mapInArrow(send, PACKED).groupBy("group").applyInArrow(find, "key long, spans binary")
+    found = _sent_runs(keyed, window, groups, crowded).groupBy("group").applyInArrow(find, "key long, spans binary")
+    if len(crowded):
+        found = found.union(_crowded_spans(keyed, window, groups, crowded))
     return found.groupBy("key").agg(F.collect_list("spans").alias("spans"))
 
 
