@@ -13,7 +13,7 @@ from tremor.session import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter or text: no language can be told."""
+    """Drop documents without a letter or text: no language can be told. The language model itself rejects none."""
     return language.keep_identified(docs)
 
 

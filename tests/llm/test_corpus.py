@@ -239,6 +239,12 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert found[902].lang_pred == "xx" and found[902].bits == pytest.approx(tree.bits(whole).sum())
 
 
+def test_texts_with_letters_stay_without_language_labels(documents, texts):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = {row.doc_id for row in language.keep_identified(unlabelled).select("doc_id").collect()}
+    assert kept == {3 * k + 1 for k, text in enumerate(texts) if any(letter.isalpha() for letter in text or "")}
+
+
 def test_empty_tables_give_empty_results(spark, empty, ranks):
     benchmark, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")
     results = [byte_pairs.round_trip(empty, ranks), sections.tokens_by_line(empty, ranks), decontamination.contamination_report(empty, benchmark),

@@ -141,8 +141,14 @@ def identify_documents(documents: DataFrame, trees: dict[str, ContextTree], text
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their own columns; the labelled ones teach it."""
+    """The documents whose language can be told, with their own columns; the labelled ones teach it.
+
+    Only texts without a letter are dropped. The trees name the nearest language for any other text and
+    reject none, so without labelled documents every text with a letter stays.
+    """
     trees = train(documents)
+    if not trees:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     judged = documents.select(F.struct("*").alias("row"), identify(F.col("text"), trees).alias("found"))
     return judged.where(F.col("found.lang_pred") != UNDETERMINED).select("row.*")
 
