@@ -9,7 +9,7 @@ import zlib
 import pyarrow as pa
 import pytest
 import tiktoken
-from pyspark.sql import GroupedData
+from pyspark.sql import GroupedData, Window
 from pyspark.sql import functions as F
 
 from tremor.llm import (byte_pairs, decontamination, fingerprints, jobs, language, near_duplicates, repeats, sections,
@@ -180,6 +180,32 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(documents, texts)
     assert max(load.values()) < 1.3 * sum(load.values()) / 8
 
 
+def test_many_short_texts_are_numbered_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SLICE_ROWS", 100, raising=False)
+    keys, largest = [], []
+
+    def partition_by(*columns, part=Window.partitionBy):
+        keys.append(columns)
+        return part(*columns)
+
+    rows = [(k, None if k % 2 else "") for k in range(1000)] + [(k, f"text {k} " * 200) for k in range(1000, 1100)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def with_column(frame, name, column, add=type(documents).withColumn):
+        if name == "place":
+            largest.append(frame.groupBy(*keys[-1]).count().agg(F.max("count")).first()[0])
+        return add(frame, name, column)
+
+    monkeypatch.setattr(shards.Window, "partitionBy", partition_by)
+    monkeypatch.setattr(type(documents), "withColumn", with_column)
+    found = shards.assign_shards(documents)
+    together = found.where("size = 1")
+    assert together.select("shard").distinct().count() == 1
+    by_shard = found.groupBy("shard").agg(F.count("*").alias("n"), F.countDistinct("slot").alias("slots"), F.min("slot").alias("low"), F.max("slot").alias("high"))
+    assert all((row.slots, row.low, row.high) == (row.n, 0, row.n - 1) for row in by_shard.collect())
+    assert largest and max(largest) < 200
+
+
 def test_fingerprints_tell_how_alike_texts_are(documents, texts):
     half = F.substring("text", F.lit(1), F.floor(F.length("text") / 2).cast("int"))
     columns = documents.select("doc_id", "text", half.alias("half"), F.upper("text").alias("loud"), F.lit("something else").alias("other"))

@@ -22,6 +22,8 @@ from tremor.session import shared_dir
 RANGES_PER_SHARD = 128
 SAMPLES_PER_RANGE = 16
 MAX_RANGE_BYTES = 1 << 32
+#: Rows that are numbered together, about; a range of very short texts can hold many more.
+SLICE_ROWS = 1 << 18
 
 
 def _range_of(key: Column, splitters: np.ndarray) -> Column:
@@ -79,10 +81,16 @@ def assign_shards(documents: DataFrame, shards: int = 8, text: str = "text") ->
     pieces = {row.range: math.ceil(row["size"] / target) for row in measured if row["size"] > total / shards}
     wide = documents.sparkSession.createDataFrame([(k, n) for k, n in pieces.items()], "range int, pieces int")
     parts = ranged.join(F.broadcast(wide), "range", "left").withColumn("piece", F.pmod("tie", F.coalesce("pieces", F.lit(1))).cast("int"))
-    placed = _pack(parts.groupBy("range", "piece").agg(F.sum("size"), F.count("*")).collect(), shards)
-    places = documents.sparkSession.createDataFrame(placed, "range int, piece int, shard int, before long")
-    order = Window.partitionBy("range", "piece").orderBy("key", "tie", "doc_id")
-    return (parts.withColumn("place", F.row_number().over(order)).join(F.broadcast(places), ["range", "piece"])
+    counted = parts.groupBy("range", "piece").agg(F.sum("size"), F.count("*").alias("rows")).collect()
+    slices = documents.sparkSession.createDataFrame(
+        [(row.range, row.piece, math.ceil(row.rows / SLICE_ROWS)) for row in counted if row.rows > SLICE_ROWS], "range int, piece int, slices int")
+    sliced = (parts.join(F.broadcast(slices), ["range", "piece"], "left")
+              .withColumn("slice", F.pmod(F.xxhash64("tie", "key"), F.coalesce("slices", F.lit(1))).cast("int")))
+    rows = sliced.where("slices IS NOT NULL").groupBy("range", "piece", "slice").count().collect() if slices.count() else []
+    places = documents.sparkSession.createDataFrame(_slice_starts(_pack(counted, shards), rows),
+                                                    "range int, piece int, slice int, shard int, before long")
+    order = Window.partitionBy("range", "piece", "slice").orderBy("key", "tie", "doc_id")
+    return (sliced.withColumn("place", F.row_number().over(order)).join(F.broadcast(places), ["range", "piece", "slice"])
             .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("place") - 1).alias("slot")))
 
 
@@ -97,6 +105,19 @@ def _pack(parts: list, shards: int) -> list[tuple[int, int, int, int]]:
     return placed
 
 
+def _slice_starts(placed: list[tuple[int, int, int, int]], rows: list) -> list[tuple[int, int, int, int, int]]:
+    """Shard of each slice and the rows before it there; a part without counted slices is one slice."""
+    sizes: dict[tuple[int, int], list] = {}
+    for part, piece, number, count in sorted(rows):
+        sizes.setdefault((part, piece), []).append((number, count))
+    starts = []
+    for part, piece, shard, before in placed:
+        for number, count in sizes.get((part, piece), [(0, 0)]):
+            starts.append((part, piece, number, shard, before))
+            before += count
+    return starts
+
+
 def write_shards(documents: DataFrame, path: str, shards: int = 8) -> None:
     """Write the documents as Parquet, one folder for each shard; ``doc_id`` must be unique."""
     assigned = assign_shards(documents, shards).select("doc_id", "shard", "slot")
