@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremor.llm import byte_pairs, decontamination, language, near_duplicates, repeats, sections, shards, toxicity, urls
+from tremor.llm import alignment, byte_pairs, decontamination, language, near_duplicates, repeats, sections, shards, toxicity, urls
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,3 +63,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document."""
     return language.held_out_predictions(table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as byte_level, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as pieces:
+        return alignment.align_documents(table(spark, tables_dir, "documents"), byte_level.read(), pieces.read())
