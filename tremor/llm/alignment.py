@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -189,7 +190,7 @@ def _aligned_blocks(documents: DataFrame, byte_level: str, pieces: bytes, text:
                 packed = [sizes.astype("<i4"), part.astype("<i4"), parts.counts[3].astype("<i4"), parts.links]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(about)], pa.int32()), about),
-                     *(pa.array([column.tobytes()], pa.binary()) for column in packed)],
+                     *(pa.array([zstandard.compress(column.tobytes(), 1)], pa.binary()) for column in packed)],
                     ["block", "about", "sizes", "parts", "part_sizes", "links"])
                 number += 1
 
@@ -200,7 +201,7 @@ def _aligned_blocks(documents: DataFrame, byte_level: str, pieces: bytes, text:
 
 
 def _unpacked(row: pa.RecordBatch, name: str, dtype: str = "<i4") -> np.ndarray:
-    return np.frombuffer(row.column(name)[0].as_buffer(), dtype)
+    return np.frombuffer(zstandard.decompress(row.column(name)[0].as_buffer()), dtype)
 
 
 def _pairs(aligned: DataFrame) -> DataFrame:
