@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.llm.runs import PACKED, Runs, group_count, pack, small_side, times_seen, unpack
-from tremor.llm.words import WHITE_SPACE, blocks, mixed, tokenize, window_hashes
+from tremor.llm.words import WHITE_SPACE, blocks, joined_words, mixed, tokenize, window_hashes
 from tremor.session import shared_dir
 
 WINDOW = 35
@@ -169,18 +169,9 @@ def _without(text: Column, spans: Column) -> Column:
                     np.add.at(edges, both[:, 0], 1)
                     np.add.at(edges, both[:, 1], -1)
             kept = np.cumsum(edges)[:n] == 0
-            sums = np.append(0, np.cumsum(kept))[tokens.first]
-            # Every kept word is copied with the byte after it, which becomes a space; a text's last one is cut off.
-            sizes = (tokens.ends - tokens.starts)[kept] + 1
-            ends = np.cumsum(sizes)
-            from_byte = np.repeat(tokens.starts[kept] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-            data = tokens.data[np.minimum(from_byte, max(len(tokens.data) - 1, 0))] if len(ends) else np.zeros(0, np.uint8)
-            data[ends - 1] = 0x20
-            bounds = np.append(0, ends)[sums]
-            whole = data.tobytes()
-            kept_texts = [whole[a:max(b - 1, a)].decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             words = np.diff(tokens.first)
-            yield pa.StructArray.from_arrays([pa.array(words), pa.array(words - np.diff(sums)), pa.array(kept_texts, pa.string())],
+            removed = words - np.diff(np.append(0, np.cumsum(kept))[tokens.first])
+            yield pa.StructArray.from_arrays([pa.array(words), pa.array(removed), pa.array(joined_words(tokens, kept), pa.string())],
                                              ["n_words", "n_removed", "kept"])
 
     return cut(text, spans)

@@ -97,6 +97,20 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def joined_words(tokens: Tokens, kept: np.ndarray) -> list[str]:
+    """The flagged words of every text, joined by one space."""
+    # Every kept word is copied with the byte after it, which becomes a space; a text's last one is cut off.
+    sums = np.append(0, np.cumsum(kept))[tokens.first]
+    sizes = (tokens.ends - tokens.starts)[kept] + 1
+    ends = np.cumsum(sizes)
+    from_byte = np.repeat(tokens.starts[kept] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+    data = tokens.data[np.minimum(from_byte, max(len(tokens.data) - 1, 0))] if len(ends) else np.zeros(0, np.uint8)
+    data[ends - 1] = 0x20
+    bounds = np.append(0, ends)[sums].tolist()
+    whole = data.tobytes()
+    return [whole[a:max(b - 1, a)].decode() for a, b in zip(bounds, bounds[1:])]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and where each text starts in them, with the end of the last."""
     if not len(texts):
