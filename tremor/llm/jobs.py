@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremor.llm import alignment, byte_pairs, decontamination, language, near_duplicates, repeats, sections, shards, toxicity, urls
+from tremor.llm import alignment, byte_pairs, decontamination, language, near_duplicates, personal_data, repeats, sections, shards, toxicity, urls
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -70,3 +70,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers_dir: str | N
     folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as byte_level, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as pieces:
         return alignment.align_documents(table(spark, tables_dir, "documents"), byte_level.read(), pieces.read())
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail addresses, card numbers and other personal data in every document."""
+    return personal_data.personal_data_report(table(spark, tables_dir, "documents"))
