@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,9 +33,9 @@ from tremor.llm.words import blocks
 from tremor.session import shared_dir
 
 #: Text whose distinct parts are encoded and aligned together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Parts that are encoded in one call; the byte-level tokenizer needs about 200 bytes a token until it returns.
-CALL_PARTS = 20_000
+CALL_PARTS = 4000
 
 _CUT = re.compile(r"(?<=\S) (?=\S)").split
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -164,6 +165,12 @@ class Aligner:
         return ["".join(written[start:end]) for start, end in zip([0, *ends], ends)]
 
 
+@lru_cache(maxsize=1)
+def _worker_aligner(byte_level: str, pieces: bytes) -> Aligner:
+    """Both models of a Python worker, which serves many tasks; they don't grow with the texts."""
+    return Aligner(byte_level, pieces)
+
+
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums of consecutive stretches of the given sizes, which may be 0."""
     return np.diff(np.append(0, np.cumsum(values))[np.append(0, np.cumsum(sizes))])
@@ -173,7 +180,7 @@ def _aligned_blocks(documents: DataFrame, byte_level: str, pieces: bytes, text:
     """One row per block of texts: what is known of each document, its parts, and the links of each distinct part."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level, pieces)
+        aligner = _worker_aligner(byte_level, pieces)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for row, block in blocks(batch.column("text"), BLOCK_BYTES):
