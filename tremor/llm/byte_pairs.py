@@ -13,7 +13,6 @@ of the size of an array column. A null text is encoded as an empty one.
 from __future__ import annotations
 
 import base64
-import hashlib
 import heapq
 from collections.abc import Callable, Iterator
 
@@ -28,8 +27,8 @@ from tremor.llm.words import blocks
 #: Split pattern of the rank files: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct words a task remembers between batches; beyond that it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Distinct parts of texts that a task remembers between batches, and the bytes of them and their ids; beyond that it starts afresh.
+REMEMBERED_PARTS, REMEMBERED_BYTES = 300_000, 32 << 20
 
 #: Text whose distinct words are merged together.
 BLOCK_BYTES = 8 << 20
@@ -37,7 +36,6 @@ BLOCK_BYTES = 8 << 20
 _NO_PAIR = np.int32(2**31 - 1)
 #: Marks a part that is encoded as it is; a part without the mark has lost the space before it.
 _WHOLE = " "
-_encoders: dict[tuple[str, str], "TextEncoder"] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,7 +54,6 @@ class PairTable:
                        if token[:k] in ranks and token[k:] in ranks)
         self.keys = np.array([key for key, _ in pairs] + [2**63 - 1], np.int64)
         self.ranks = np.array([rank for _, rank in pairs] + [_NO_PAIR], np.int32)
-        self.digest = hashlib.sha256(self.keys.tobytes() + self.ranks.tobytes() + self.byte_ids.tobytes()).hexdigest()
 
     def lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left.astype(np.int64) << 32 | right
@@ -161,6 +158,7 @@ class TextEncoder:
         self.words = regex.compile(pattern).findall
         self.inner_space = regex.compile(r"\s (?!\S)").search
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         distinct: dict[str, str] = {}  # rows share one string for each distinct part
@@ -169,8 +167,9 @@ class TextEncoder:
             parts = self._parts(text.as_py() or "")
             rows.append(list(map(distinct.setdefault, parts, parts)))
         new = [part for part in distinct if part not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if len(self.known) + len(new) > REMEMBERED_PARTS or self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
             new = list(distinct)
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
@@ -186,16 +185,9 @@ class TextEncoder:
         words = [self.words(part[1:] if part[:1] == _WHOLE else " " + part) for part in parts]
         distinct = list(set().union(*words))
         ids = dict(zip(distinct, replay_merges([word.encode() for word in distinct], self.table)))
-        self.known.update((part, b"".join(map(ids.__getitem__, row))) for part, row in zip(parts, words))
-
-
-def worker_encoder(table: PairTable, pattern: str) -> TextEncoder:
-    """The encoder of this Python worker, which serves many tasks."""
-    key = (table.digest, pattern)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = TextEncoder(table, pattern)
-    return _encoders[key]
+        for part, row in zip(parts, words):
+            self.known[part] = found = b"".join(map(ids.__getitem__, row))
+            self.known_bytes += len(part) + len(found)
 
 
 def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
@@ -204,7 +196,7 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
 
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = worker_encoder(table, pattern)
+        encoder = TextEncoder(table, pattern)
         for _, block in (found for texts in batches for found in blocks(texts, BLOCK_BYTES)):
             yield pa.array(encoder(block), pa.binary())
 
@@ -235,7 +227,7 @@ def encode_and_decode(text: Column, ranks: dict[bytes, int], pattern: str = SPLI
 
     @F.arrow_udf("token_ids binary, decoded binary")
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = worker_encoder(table, pattern), token_bytes(ranks)
+        encoder, decoder = TextEncoder(table, pattern), token_bytes(ranks)
         for _, block in (found for texts in batches for found in blocks(texts, BLOCK_BYTES)):
             packed = encoder(block)
             yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(map(decoder, packed), pa.binary())], ["token_ids", "decoded"])

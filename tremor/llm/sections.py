@@ -15,6 +15,7 @@ A token whose deciding character lies in no section counts for none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import Literal
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.byte_pairs import BLOCK_BYTES, SPLIT_PATTERN, PairTable, worker_encoder
+from tremor.llm.byte_pairs import BLOCK_BYTES, SPLIT_PATTERN, PairTable, TextEncoder
 from tremor.llm.words import blocks, text_bytes
 
 SPANS = "array<struct<start: int, end: int>>"
@@ -40,10 +41,15 @@ class TokenPlaces:
         for token, rank in ranks.items():
             self.sizes[rank] = len(token)
 
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        """Made in the task that uses it, and freed with it."""
+        return TextEncoder(self.table, SPLIT_PATTERN)
+
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per text: its bytes, the character each byte belongs to, and the character each token counts in."""
         data, offsets = text_bytes(texts)
-        for k, packed in enumerate(worker_encoder(self.table, SPLIT_PATTERN)(texts)):
+        for k, packed in enumerate(self.encoder(texts)):
             own = data[offsets[k]:offsets[k + 1]]
             character = np.cumsum((own & 0xC0) != 0x80, dtype=np.int32) - 1
             sizes = self.sizes[np.frombuffer(packed, "<u4")]
