@@ -141,16 +141,18 @@ def identify_documents(documents: DataFrame, trees: dict[str, ContextTree], text
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their own columns; the labelled ones teach it.
+    """The documents in a language that the labelled ones teach, with their own columns.
 
-    Only texts without a letter are dropped. The trees name the nearest language for any other text and
-    reject none, so without labelled documents every text with a letter stays.
+    A text without a letter goes, a null or empty one too. So does a text that no tree codes in fewer bits than
+    its bytes have: it is in none of the languages, or in no language at all. Without labelled documents
+    nothing is learned, and every text with a letter stays. Repeated rows are judged alike.
     """
     trees = train(documents)
     if not trees:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     judged = documents.select(F.struct("*").alias("row"), identify(F.col("text"), trees).alias("found"))
-    return judged.where(F.col("found.lang_pred") != UNDETERMINED).select("row.*")
+    known = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.bits") < 8 * F.octet_length("row.text"))
+    return judged.where(known).select("row.*")
 
 
 def held_out_predictions(documents: DataFrame) -> DataFrame:

@@ -204,7 +204,17 @@ def near_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without near duplicates; of each group, the one with the smallest ``doc_id`` stays."""
-    kept = near_duplicates(documents.select("doc_id", "text")).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+def keep_one_of_each(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The documents without near duplicates; of each group, the one with the smallest ``doc_id`` stays.
+
+    If a ``doc_id`` is null or stands in several rows, every row counts as a document of its own, and the
+    first row of each group stays. Texts without words, null or empty ones, link with nothing and all stay.
+    """
+    unclear = documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        kept = near_duplicates(documents.select("doc_id", text), text).where("doc_id = component_id").select("doc_id")
+        return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    shared_dir(documents.sparkSession)
+    rows = documents.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")).checkpoint()
+    kept = near_duplicates(rows.select("doc_id", F.col("row")[text].alias(text)), text).where("doc_id = component_id").select("doc_id")
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")

@@ -178,30 +178,31 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def cut_repeats(documents: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
-    """Add ``cut`` to every document: ``n_words``, ``n_removed`` and the ``kept`` words as one text.
+    """Every document as ``row``, with ``cut``: ``n_words``, ``n_removed`` and the ``kept`` words as one text.
 
     A null text has no words and keeps none.
     """
     shared_dir(documents.sparkSession)
     spans = repeated_spans(documents, window, text).checkpoint()
     size = spans.agg(F.sum(F.aggregate("spans", F.lit(24), lambda total, part: total + F.octet_length(part) + 8))).first()[0] or 0
-    keyed = documents.withColumn("_key", F.xxhash64(text))
-    return (keyed.join(small_side(spans, size).select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
-            .withColumn("cut", _without(F.col(text), F.col("_spans"))).drop("_key", "_spans"))
+    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64(text).alias("key"))
+    return keyed.join(small_side(spans, size), "key", "left").select("row", _without(F.col("row")[text], F.col("spans")).alias("cut"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Documents without their repeated passages, in their own columns; ``n_chars`` follows the new text.
 
-    A text without repeats keeps its white space.
+    Every row stays, in any number of copies; a text that only repeats others becomes empty. A text without
+    repeats keeps its white space, and a null text stays null.
     """
     cut = cut_repeats(documents)
-    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept")).otherwise(F.col("text"))
-    changed = cut.withColumn("text", text).drop("cut")
-    return changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else changed
+    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept")).otherwise(F.col("row.text"))
+    changed = cut.select("row", text.alias("text"))
+    new = {"text": F.col("text")} | ({"n_chars": F.length("text").cast(documents.schema["n_chars"].dataType)} if "n_chars" in documents.columns else {})
+    return changed.select(*(new.get(name, F.col("row")[name]).alias(name) for name in documents.columns))
 
 
 def repeats_report(documents: DataFrame) -> DataFrame:
     """How many words of every document repeated passages take, and a digest of what is left."""
     return cut_repeats(documents.select("doc_id", "text")).select(
-        "doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256"))
+        "row.doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256"))
