@@ -126,7 +126,7 @@ def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.lit(0).alias("rows_read"), F.lit(0).alias("rows_rejected"), F.lit(1).alias("distinct_ids"),
                 "inserted", "updated", "unchanged")
     # One aggregation over both inputs: every count is a sum of 0/1 flags.
-    return read.unionByName(flags).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+    return read.unionByName(flags).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
 def latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

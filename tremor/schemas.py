@@ -91,12 +91,12 @@ FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# Declared schema of a response body. Properties are read as text so that a
-# number sent as a string still parses; typed casting happens afterwards.
+# Declared schema of a response body. Ids and properties keep their JSON type,
+# as only a string is an id and only an object holds properties.
 BODY_FEATURE_TYPE = T.StructType([
     T.StructField("type", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("properties", T.StringType()),
+    T.StructField("id", T.VariantType()),
+    T.StructField("properties", T.VariantType()),
     T.StructField("geometry", T.StringType()),
 ])
 

@@ -12,13 +12,14 @@ partitions at the batch. Readers keep, for every partition, the rows of the
 batch the newest manifest names, so they see the table before or after a
 write, never a mix; untouched partitions are never rewritten, a partition
 left without rows simply points at a batch holding none, and nothing is
-deleted. The manifest has one row per partition value, so its size is
+deleted. The columns are kept beside them, in ``schema``, so a table without
+rows can be read too. The manifest has one row per partition value, so its size is
 bounded by the partitioning (days, months), not by the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tremor.sources import versioned
 
@@ -31,6 +32,10 @@ def _data(location: str) -> str:
     return f"{location.rstrip('/')}/data"
 
 
+def _columns(location: str) -> str:
+    return f"{location.rstrip('/')}/schema"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     return versioned.exists(spark, _manifest(location))
 
@@ -46,6 +51,7 @@ def write(rows: DataFrame, touched: DataFrame, location: str, key: str, layout:
     # A write that stopped before its manifest left a batch folder behind; take a number above it.
     batch = max(versioned.begin(spark, _manifest(location)), versioned.next_folder(spark, _data(location), "batch="))
     folder = layout or key
+    versioned.create_if_absent(spark, _columns(location), rows.schema)
     # Rebalance lets adaptive execution split a heavy partition and merge
     # small ones, so each folder gets few, evenly sized files.
     (rows.hint("rebalance", folder).sortWithinPartitions(folder, key)
@@ -73,8 +79,13 @@ def read(spark: SparkSession, location: str, key: str, layout: str | None = None
     if only is not None:
         wanted = {row[key] for row in manifest.join(only, key, "left_semi").collect()}
         chosen = [row for row in live if row[key] in wanted]
-    folders = sorted({row["batch"] for row in chosen or live})
-    data = spark.read.option("basePath", _data(location)) \
+    folders = sorted({row["batch"] for row in chosen})
+    columns = versioned.read(spark, _columns(location)).schema
+    if not folders:
+        empty = spark.createDataFrame([], columns)
+        return empty.drop(layout) if layout and layout != key else empty
+    # A batch that left its partitions without rows has no files to take the columns from.
+    data = spark.read.schema(T.StructType([*columns, T.StructField("batch", T.IntegerType())])).option("basePath", _data(location)) \
         .parquet(*[f"{_data(location)}/batch={batch:08d}" for batch in folders])
     if only is not None:
         data = data.where(F.col(key).isin([row[key] for row in chosen]))
