@@ -8,18 +8,20 @@ timeout, and returns one row per response (the raw page), which
 becomes a row with its HTTP status instead of failing the job, so failed
 windows can be listed and fetched again.
 
-With the ``replay`` option the tasks read recorded responses from a Parquet
-table of pages instead of the network, each task only its own windows.
+The service returns ``limit`` events at most. A response that reaches the limit
+may have left out events, so its window is halved and both halves are requested
+again, down to a millisecond, the resolution of event times.
 
 Options: ``endpoint`` (URL of the query endpoint), ``start``/``end`` (ISO UTC
 times, end exclusive), ``window_hours`` (default 1), ``catalogs`` (comma
 list; empty means one request for all catalogs), ``min_magnitude``,
-``timeout`` (seconds, default 30), ``replay`` (path of recorded pages).
+``timeout`` (seconds, default 30), ``limit`` (default 1000).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -29,6 +31,11 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 PAGE_DDL = ("page_id bigint, requested_at timestamp, window_start timestamp, window_end timestamp, "
             "catalog string, min_magnitude double, http_status int, body string")
 
+#: Public endpoint of the global event catalogue, as every FDSN event service offers it.
+DEFAULT_ENDPOINT = "https://earthquake.usgs.gov/fdsnws/event/1/query"
+
+_MILLISECOND = dt.timedelta(milliseconds=1)
+
 
 class WindowPartition(InputPartition):
     def __init__(self, index: int, start: dt.datetime, end: dt.datetime, catalog: str | None):
@@ -55,6 +62,7 @@ class QuakeFeedReader(DataSourceReader):
         mm = options.get("min_magnitude")
         self.min_magnitude = float(mm) if mm not in (None, "") else None
         self.timeout = float(options.get("timeout", 30))
+        self.limit = int(options.get("limit", 1000))
 
     def partitions(self):
         parts, index, t = [], 0, self.start
@@ -67,42 +75,44 @@ class QuakeFeedReader(DataSourceReader):
         return parts
 
     def read(self, partition: WindowPartition):
-        if self.options.get("replay"):
-            yield from self._replay(partition)
-        else:
-            yield self._fetch(partition)
-
-    def _fetch(self, p: WindowPartition):
-        query = {"format": "geojson", "orderby": "time",
-                 "starttime": p.start.strftime("%Y-%m-%dT%H:%M:%S"),
-                 "endtime": p.end.strftime("%Y-%m-%dT%H:%M:%S")}
-        if p.catalog:
-            query["catalog"] = p.catalog
+        """One row per response that holds all events of its window, oldest window first."""
+        open_windows, number = [(partition.start, partition.end)], partition.index << 32
+        while open_windows:
+            start, end = open_windows.pop()
+            requested = dt.datetime.now(dt.timezone.utc)
+            status, body = self._request(start, end, partition.catalog)
+            if status == 200 and end - start > _MILLISECOND and _features(body) >= self.limit:
+                middle = start + max((end - start) / 2 // _MILLISECOND, 1) * _MILLISECOND
+                open_windows += [(middle, end), (start, middle)]
+                continue
+            yield number, requested, start, end, partition.catalog, self.min_magnitude, status, body
+            number += 1
+
+    def _request(self, start: dt.datetime, end: dt.datetime, catalog: str | None) -> tuple[int, str]:
+        written = lambda time: time.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat(timespec="milliseconds")
+        # The service includes the end time, a window doesn't.
+        query = {"format": "geojson", "orderby": "time", "limit": self.limit,
+                 "starttime": written(start), "endtime": written(end - _MILLISECOND)}
+        if catalog:
+            query["catalog"] = catalog
         if self.min_magnitude is not None:
             query["minmagnitude"] = str(self.min_magnitude)
-        url = self.options["endpoint"] + "?" + urllib.parse.urlencode(query)
-        requested = dt.datetime.now(dt.timezone.utc)
+        url = self.options.get("endpoint", DEFAULT_ENDPOINT) + "?" + urllib.parse.urlencode(query)
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as response:
-                status, body = response.status, response.read().decode("utf-8", errors="replace")
+                return response.status, response.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
-            status, body = err.code, err.read().decode("utf-8", errors="replace")
+            return err.code, err.read().decode("utf-8", errors="replace")
         except (urllib.error.URLError, TimeoutError, OSError) as err:
-            status, body = 599, str(err)
-        return (p.index, requested, p.start, p.end, p.catalog, self.min_magnitude, status, body)
-
-    def _replay(self, p: WindowPartition):
-        import pyarrow.dataset as ds
-
-        data = ds.dataset(self.options["replay"], format="parquet")
-        cond = (ds.field("window_start") >= p.start) & (ds.field("window_start") < p.end)
-        if p.catalog:
-            cond = cond & (ds.field("catalog") == p.catalog)
-        cols = ["page_id", "requested_at", "window_start", "window_end", "catalog", "min_magnitude",
-                "http_status", "body"]
-        for batch in data.to_batches(columns=cols, filter=cond):
-            for row in batch.to_pylist():
-                yield tuple(row[c] for c in cols)
+            return 599, str(err)
+
+
+def _features(body: str) -> int:
+    """Features of a response, 0 if it can't be read."""
+    try:
+        return len(json.loads(body)["features"])
+    except (ValueError, KeyError, TypeError):
+        return 0
 
 
 class QuakeFeedDataSource(DataSource):
