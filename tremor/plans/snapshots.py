@@ -203,24 +203,20 @@ def history_intervals(history: DataFrame) -> DataFrame:
                     "mag", "status", "latitude", "longitude", "depth", "first_seen"))
 
 
-def append_versions(history_location: str, snap: DataFrame) -> None:
-    """Append versions not yet stored; stored versions are never rewritten."""
+def append_versions(history_location: str, snap: DataFrame) -> DataFrame:
+    """Append versions not yet stored, as a part of their own that readers see whole or not at all; returns the history."""
     spark = snap.sparkSession
     new = version_content(snap)
-    if versioned.exists(spark, history_location):
-        stored = versioned.read(spark, history_location).select("id", "updated")
-        new = new.join(stored, ["id", "updated"], "left_anti")
-        new.write.mode("append").parquet(versioned.version_path(
-            history_location, versioned.current_version(spark, history_location)))
-    else:
-        versioned.write(new, history_location)
+    stored = versioned.read_parts(spark, history_location, new.schema).select("id", "updated")
+    versioned.write_part(new.join(stored, ["id", "updated"], "left_anti"), history_location,
+                         versioned.next_folder(spark, history_location, "part="))
+    return versioned.read_parts(spark, history_location, new.schema)
 
 
 def event_version_history(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
     """Full revision history of each event as validity intervals."""
     location = history or run_dir(spark, "event_history")
-    append_versions(location, tables.quake_snapshots(spark, tables_dir))
-    return history_intervals(versioned.read(spark, location))
+    return history_intervals(append_versions(location, tables.quake_snapshots(spark, tables_dir)))
 
 
 def magnitude_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
