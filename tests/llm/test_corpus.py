@@ -1,10 +1,12 @@
 """Corpus operators against brute-force versions, on small texts made up for these tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -265,6 +267,38 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert found[902].lang_pred == "xx" and found[902].bits == pytest.approx(tree.bits(whole).sum())
 
 
+def test_nearest_examples_equal_a_full_scan(spark):
+    draw = random.Random(5)
+    words = [f"w{int(draw.paretovariate(0.6))}" for _ in range(3000)]
+    texts = [" ".join(draw.choices(words, k=draw.randint(1, 60))) for _ in range(300)]
+    rows = list(enumerate(texts + texts[:20])) + [(3, texts[3]), (None, "w1"), (900, None), (901, ""), (902, "unseen"), (903, "W1 w1")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 3 % 2) for k in range(320) if k % 7] + [(None, 1), (5, None), (5, 0), (901, 1)], "doc_id long, toxic int")
+    index = toxicity.build_index(documents, labels)
+
+    bags = [Counter(ALPHANUMERIC.findall((text or "").translate(SMALL))) for _, text in rows]
+    spread = Counter(word for bag in bags for word in bag)
+    known = {row[0]: bag for row, bag in zip(rows, bags) if row[0] in set(index.examples.tolist())}
+    seen = {word for bag in known.values() for word in bag}
+
+    def vector(bag):
+        weights = {w: (1 + math.log(n)) * math.log((1 + len(rows)) / spread[w]) for w, n in bag.items() if w in seen}
+        norm = math.sqrt(sum(x * x for x in weights.values()))
+        return {w: x / norm for w, x in weights.items()}
+
+    examples = {key: vector(bag) for key, bag in known.items()}
+    assert len(examples) == sum(1 for k in range(320) if k % 7) + 1
+    judged = documents.select("doc_id", "text", toxicity.toxicity(F.col("text"), index, evidence=100).alias("found")).collect()
+    for row in judged:
+        query = vector(Counter(ALPHANUMERIC.findall((row.text or "").translate(SMALL))))
+        scan = sorted(((-sum(x * example.get(w, 0) for w, x in query.items()), key) for key, example in examples.items()))
+        expected = [-cosine for cosine, _ in scan[:index.neighbours] if cosine < 0]
+        assert row.found.cosines == pytest.approx(expected, abs=1e-5)
+        exact = {key: -cosine for cosine, key in scan}
+        assert [exact[key] for key in row.found.examples] == pytest.approx(expected, abs=1e-9)
+        assert 0 <= row.found.score <= 1 and (expected or row.found.score == pytest.approx(index.base))
+
+
 def test_texts_with_letters_stay_without_language_labels(documents, texts):
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     kept = {row.doc_id for row in language.keep_identified(unlabelled).select("doc_id").collect()}

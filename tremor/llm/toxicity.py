@@ -1,10 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that tell toxic examples from others, with document frequencies
-counted over the whole corpus. The examples lie in an inverted index whose postings are cut into blocks,
-and each block knows its largest weight for every word. A query bounds the cosine that a block can reach,
-visits blocks from the highest bound down, and stops when no block left can beat the nearest found so far,
-so the neighbours are exact. They vote with their cosines as weights.
+Texts are TF-IDF vectors over all words of the labelled examples, with document frequencies counted over the
+whole corpus. The examples lie in an inverted index: a list of weights for each word, cut into blocks of
+examples, with the largest weight of each block. These bound the cosine that a text can reach in a block. Blocks
+of the highest bounds come first, and only those that may still hold one of the nearest examples follow, so the
+neighbours are exact.
+
+Neighbours vote with their cosines as weights. How large a share of toxic votes means a toxic text is learned
+by asking the index about its own examples, each without itself. This also chooses the number of neighbours.
 """
 
 from __future__ import annotations
@@ -18,133 +21,195 @@ from pyspark.sql import functions as F
 
 from tremor.llm.words import NOT_ALPHANUMERIC, blocks, tokenize
 
-BLOCK = 64
+BLOCK = 32
+#: Numbers of neighbours to choose from.
+NEIGHBOURS = (10, 20, 50, 100)
 
 
 class ExampleIndex:
-    """Normalised vectors of the labelled examples, in blocks with their largest weights."""
+    """Word lists of the labelled examples, in blocks with their largest weights."""
 
     def __init__(self, words: np.ndarray, idf: np.ndarray, examples: np.ndarray, labels: np.ndarray,
                  example_of: np.ndarray, word_of: np.ndarray, counts: np.ndarray):
-        """``words`` is sorted; the last three arrays have an entry for each word of each example."""
-        self.words, self.idf, self.examples, self.labels = words, idf, examples, labels.astype(float)
-        self.weights = np.zeros((len(words), -(-max(len(examples), 1) // BLOCK) * BLOCK), np.float32)
-        self.weights[word_of, example_of] = (1 + np.log(counts)) * idf[word_of]
-        norms = np.sqrt(np.square(self.weights).sum(axis=0))
-        self.weights /= np.where(norms > 0, norms, 1)
-        self.most = self.weights.reshape(len(words), self.weights.shape[1] // BLOCK, BLOCK).max(axis=2)
-        blank = np.ones(self.weights.shape[1], bool)
-        blank[example_of] = False
-        plain = labels[blank[:len(examples)]]
-        #: Share of toxic ones among all examples, and among those without any of the words.
+        """``words`` is sorted; the last three arrays have an entry for each word of each example, in order of examples."""
+        self.words, self.idf = words, idf
+        weights = (1 + np.log(counts)) * idf[word_of]
+        norms = np.sqrt(np.bincount(example_of, weights**2, len(examples)))
+        # Examples with the same most frequent word are mostly of one language: as neighbours they give tight bounds.
+        most = np.full(len(examples), -1)
+        rising = np.argsort(counts, kind="stable")
+        most[example_of[rising]] = word_of[rising]
+        order = np.lexsort((examples, most))
+        place = np.empty(len(examples), np.int64)
+        place[order] = np.arange(len(examples))
+        self.examples, self.labels = examples[order], labels[order].astype(float)
+
+        by_word = np.lexsort((place[example_of], word_of))
+        self.place, listed = place[example_of][by_word].astype(np.int32), word_of[by_word]
+        self.weight = (weights / np.maximum(norms[example_of], 1e-300))[by_word]
+        block = self.place // BLOCK
+        new = np.flatnonzero(np.append(True, (listed[1:] != listed[:-1]) | (block[1:] != block[:-1]))[:len(listed)])
+        #: Where the part of a word's list in one block starts, its block and its largest weight.
+        self.part, self.block = np.append(new, len(listed)), block[new]
+        self.largest = np.maximum.reduceat(self.weight, new) if len(new) else np.zeros(0)
+        self.first_part = np.searchsorted(listed[new], np.arange(len(words) + 1))
+        #: Share of toxic examples, the score of a text that shares no word with any.
         self.base = (self.labels.sum() + 1) / (len(labels) + 2)
-        self.blank = (plain.sum() + 1) / (len(plain) + 2)
-
-    def nearest(self, word_of: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine above 0, ties by position, and their cosines."""
-        query = ((1 + np.log(counts)) * self.idf[word_of]).astype(np.float32)
-        query /= np.sqrt(np.square(query).sum())
-        bounds = query @ self.most[word_of]
-        found, cosines, least = np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least - 1e-6:
-                break
-            at = np.arange(block * BLOCK, block * BLOCK + BLOCK)
-            found = np.append(found, at)
-            cosines = np.append(cosines, query @ self.weights[word_of, at[0]:at[0] + BLOCK])
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[best], cosines[best]
-            least = cosines[-1] if len(best) == k else 0.0
-        return found[cosines > 0], cosines[cosines > 0]
-
-    def score(self, cosines: np.ndarray, labels: np.ndarray) -> float:
-        """Distance-weighted share of toxic neighbours, drawn to the base rate as if by one more vote."""
-        return float((cosines @ labels + self.base) / (cosines.sum() + 1))
-
-
-def _word_counts(texts: pa.Array, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each text, its row, the places of its words in ``words`` and how often each occurs."""
+        self.neighbours, self.line = NEIGHBOURS[0], (np.log(self.base / (1 - self.base)), 0.0)
+        self._calibrate(place, example_of, word_of, counts)
+
+    def nearest(self, word_of: np.ndarray, counts: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the ``k`` examples of highest cosine above 0, ties by id, and their cosines.
+
+        ``without`` is the place of an example to leave out.
+        """
+        query = (1 + np.log(counts)) * self.idf[word_of]
+        query = query / np.sqrt(np.square(query).sum())
+        parts, of = _ranges(self.first_part[word_of], self.first_part[word_of + 1])
+        query, block = query[of], self.block[parts]
+        bounds = np.bincount(block, query * self.largest[parts], -(-len(self.examples) // BLOCK))
+        cosines, least, open_blocks = np.zeros(len(self.examples)), 0.0, bounds > 0
+        first = np.argsort(-bounds, kind="stable")[:-(-2 * k // BLOCK)]
+        chosen = np.zeros(len(bounds), bool)
+        chosen[first] = True
+        for _ in range(2):
+            visited = np.flatnonzero((chosen & open_blocks)[block])
+            entries, part_of = _ranges(self.part[parts[visited]], self.part[parts[visited] + 1])
+            cosines += np.bincount(self.place[entries], query[visited][part_of] * self.weight[entries], len(cosines))
+            if without >= 0:
+                cosines[without] = 0
+            least = np.partition(cosines, -k)[-k] if k < len(cosines) else 0.0
+            open_blocks &= ~chosen
+            chosen = bounds >= least - 1e-9
+        found = np.flatnonzero((cosines >= least) & (cosines > 0))
+        found = found[np.lexsort((self.examples[found], -cosines[found]))[:k]]
+        return found, cosines[found]
+
+    def score(self, found: np.ndarray, cosines: np.ndarray) -> float:
+        """Chance that a text with these neighbours is toxic."""
+        if not len(found):
+            return float(self.base)
+        constant, slope = self.line
+        return float(1 / (1 + np.exp(-constant - slope * (cosines @ self.labels[found]) / cosines.sum())))
+
+    def _calibrate(self, place: np.ndarray, example_of: np.ndarray, word_of: np.ndarray, counts: np.ndarray) -> None:
+        """Choose the number of neighbours, and the line from votes to log odds, that fit the examples best."""
+        cuts = np.searchsorted(example_of, np.arange(len(place) + 1))
+        votes, labels = [], []
+        for example, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            if start == end:
+                continue
+            found, cosines = self.nearest(word_of[start:end], counts[start:end], NEIGHBOURS[-1], without=place[example])
+            if len(found):
+                at = np.minimum(NEIGHBOURS, len(found)) - 1
+                votes.append(np.cumsum(cosines * self.labels[found])[at] / np.cumsum(cosines)[at])
+                labels.append(self.labels[place[example]])
+        best = -np.inf
+        for k, shares in zip(NEIGHBOURS, np.transpose(votes)):
+            line, fit = _logistic(shares, np.array(labels))
+            if line[1] > 0 and fit > best + 1e-9:
+                best, self.neighbours, self.line = fit, k, line
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of several ranges, and the range of each."""
+    sizes = ends - starts
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
+
+
+def _logistic(shares: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, float], float]:
+    """Constant and slope of a logistic regression, held finite by a weak prior, and its log likelihood."""
+    inputs, line = np.column_stack((np.ones(len(shares)), shares)), np.zeros(2)
+
+    def fit(line: np.ndarray) -> float:
+        return float(-np.logaddexp(0, (1 - 2 * labels) * (inputs @ line)).sum() - 0.5e-3 * line @ line)
+
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-inputs @ line))
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2)
+        step = np.linalg.solve(curve, inputs.T @ (labels - chance) - 1e-3 * line)
+        while fit(line + step) < fit(line) and np.abs(step).max() > 1e-9:
+            step /= 2
+        line = line + step
+        if np.abs(step).max() < 1e-9:
+            break
+    return (float(line[0]), float(line[1])), fit(line)
+
+
+def _distinct_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each text, its row, the hashes of its different words in order and how often each occurs."""
     for row, block in blocks(texts):
         tokens = tokenize(block, NOT_ALPHANUMERIC, lower=True)
-        at = np.minimum(np.searchsorted(words, tokens.hashes), max(len(words) - 1, 0))
-        kept = np.flatnonzero(words[at] == tokens.hashes) if len(words) else np.zeros(0, np.int64)
-        text_of = np.searchsorted(tokens.first, kept, "right") - 1
-        keys, counts = np.unique(text_of * max(len(words), 1) + at[kept], return_counts=True)
-        cuts = np.searchsorted(keys, np.arange(len(block) + 1) * max(len(words), 1))
-        for k in range(len(block)):
-            part = slice(cuts[k], cuts[k + 1])
-            yield row + k, keys[part] % max(len(words), 1), counts[part]
-
-
-def build_index(documents: DataFrame, labels: DataFrame, max_examples: int = 8000, max_words: int = 2000) -> ExampleIndex:
-    """Index of at most ``max_examples`` labelled documents over at most ``max_words`` words.
-
-    ``labels`` has ``doc_id`` and ``toxic``; null labels and documents without text are left out. The
-    examples are those of lowest hash of ``doc_id``. A word is kept if at least five examples have it and
-    its share of toxic examples is three times the base rate or more. Document frequencies are counted
-    over all of ``documents``.
+        for k, (start, end) in enumerate(zip(tokens.first, tokens.first[1:])):
+            yield row + k, *np.unique(tokens.hashes[start:end], return_counts=True)
+
+
+def _known_words(texts: pa.Array, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As above, with the places in ``words`` of those words that stand there."""
+    for row, found, counts in _distinct_words(texts):
+        at = np.minimum(np.searchsorted(words, found), max(len(words) - 1, 0))
+        known = np.flatnonzero(words[at] == found) if len(words) else at[:0]
+        yield row, at[known], counts[known]
+
+
+def build_index(documents: DataFrame, labels: DataFrame, max_examples: int = 8000) -> ExampleIndex:
+    """Index of at most ``max_examples`` labelled documents, those of lowest hash of ``doc_id``, over all their words.
+
+    ``labels`` has ``doc_id`` and ``toxic``. Null labels and ids and documents without text are left out; of
+    several labels of an id the highest counts, of several texts the first in order. Document frequencies are
+    counted over all of ``documents``. The words and counts of the examples pass through Spark's driver.
     """
     chosen = (labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL")
+    examples = (documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+                .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"), F.min("text").alias("text")))
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, toxic = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("toxic").to_numpy(zero_copy_only=False)
-            for row, block in blocks(batch.column("text")):
-                tokens = tokenize(block, NOT_ALPHANUMERIC, lower=True)
-                text_of = np.repeat(np.arange(row, row + len(block)), np.diff(tokens.first))
-                order = np.lexsort((tokens.hashes, text_of))
-                text_of, words = text_of[order], tokens.hashes[order]
-                first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (text_of[1:] != text_of[:-1]))[:len(words)])
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids[text_of[first]], "toxic": toxic[text_of[first]].astype(np.int32),
-                    "word": words[first].view(np.int64), "n": np.diff(np.append(first, len(words)))})
-
-    found = examples.mapInArrow(distinct_words, "doc_id long, toxic int, word long, n long")
-    rate = chosen.agg(F.avg("toxic")).first()[0] or 0.0
-    telling = (found.groupBy("word").agg(F.avg("toxic").alias("share"), F.count("*").alias("n"))
-               .where((F.col("n") >= 5) & (F.col("share") >= min(3 * rate, 0.9)))
-               .orderBy(F.desc(F.col("share") * F.sqrt("n")), "word").limit(max_words))
-    words = np.sort(np.array([row.word for row in telling.select("word").collect()], np.int64).view(np.uint64))
+            found = [(words.view(np.int64), counts) for _, words, counts in _distinct_words(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"), pa.array([words for words, _ in found], pa.list_(pa.int64())),
+                 pa.array([counts for _, counts in found], pa.list_(pa.int64()))], ["doc_id", "toxic", "words", "counts"])
+
+    kept = examples.mapInArrow(described, "doc_id long, toxic int, words array<long>, counts array<long>").toArrow().sort_by("doc_id")
+    listed = kept["words"].combine_chunks()
+    hashes = listed.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    words, word_of = np.unique(hashes, return_inverse=True)
+    example_of = np.repeat(np.arange(len(kept)), listed.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+    counts = kept["counts"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(len(words) + 1, np.int64), 0
+        total = np.zeros(len(words) + 1, np.int64)
         for batch in batches:
-            for _, at, _ in _word_counts(batch.column("text"), words):
+            for _, at, _ in _known_words(batch.column("text"), words):
                 total[at] += 1
-            rows += len(batch)
-        total[-1] = rows
-        yield pa.RecordBatch.from_pydict({"word": np.arange(len(total)), "n": total})
-
-    counted = documents.select("text").mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    frequency = np.zeros(len(words) + 1)
-    for row in counted:
-        frequency[row.word] = row.n
-    idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
+            total[-1] += len(batch)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"word": seen, "n": total[seen]})
 
-    known = documents.sparkSession.createDataFrame([(int(w),) for w in words.view(np.int64)], "word long")
-    entries = found.join(F.broadcast(known), "word").select("doc_id", "word", "n").toPandas()
-    kept = examples.select("doc_id", "toxic").distinct().orderBy("doc_id").toPandas()
-    ids = kept["doc_id"].to_numpy(np.int64)
-    return ExampleIndex(words, idf, ids, kept["toxic"].to_numpy(float), np.searchsorted(ids, entries["doc_id"].to_numpy(np.int64)),
-                        np.searchsorted(words, entries["word"].to_numpy(np.int64).view(np.uint64)), entries["n"].to_numpy())
+    counted = documents.select("text").mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.ones(len(words) + 1)
+    frequency[counted["word"].to_numpy()] = counted["n"].to_numpy()
+    idf = np.log((1 + frequency[-1]) / frequency[:-1])
+    return ExampleIndex(words, idf, kept["doc_id"].to_numpy(), kept["toxic"].to_numpy(), example_of, word_of, counts)
 
 
-def toxicity(text: Column, index: ExampleIndex, neighbours: int = 15) -> Column:
-    """Struct of ``score`` and the evidence: ``examples`` (ids, nearest first) and their ``cosines``.
+def toxicity(text: Column, index: ExampleIndex, evidence: int = 10) -> Column:
+    """Struct of ``score`` and the evidence: ``examples`` (ids of the nearest, in order) and their ``cosines``.
 
-    A text without any of the index's words, an empty or null one too, gets the share of toxic ones among
-    such examples, and no evidence.
+    A text that shares no word with any example, an empty or null one too, gets the share of toxic examples
+    as its score, and no evidence.
     """
 
     @F.arrow_udf("score double, examples array<long>, cosines array<float>")
     def judged(texts: pa.Array) -> pa.Array:
-        scores, examples, cosines = np.full(len(texts), index.blank), [[]] * len(texts), [[]] * len(texts)
-        for row, at, counts in _word_counts(texts, index.words):
+        scores, examples, cosines = np.full(len(texts), index.base), [[]] * len(texts), [[]] * len(texts)
+        for row, at, counts in _known_words(texts, index.words):
             if len(at):
-                found, near = index.nearest(at, counts, neighbours)
-                scores[row], examples[row], cosines[row] = index.score(near, index.labels[found]), index.examples[found], near
+                found, near = index.nearest(at, counts, index.neighbours)
+                scores[row] = index.score(found, near)
+                examples[row], cosines[row] = index.examples[found[:evidence]], near[:evidence].astype(np.float32)
         return pa.StructArray.from_arrays(
             [pa.array(scores), pa.array(examples, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float32()))],
             ["score", "examples", "cosines"])
