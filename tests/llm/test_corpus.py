@@ -295,7 +295,7 @@ def test_nearest_examples_equal_a_full_scan(spark):
         expected = [-cosine for cosine, _ in scan[:index.neighbours] if cosine < 0]
         assert row.found.cosines == pytest.approx(expected, abs=1e-5)
         exact = {key: -cosine for cosine, key in scan}
-        assert [exact[key] for key in row.found.examples] == pytest.approx(expected, abs=1e-9)
+        assert [exact[key] for key in row.found.examples] == pytest.approx(expected, abs=2e-6)  # nearly equal cosines are ties
         assert 0 <= row.found.score <= 1 and (expected or row.found.score == pytest.approx(index.base))
 
 

@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts are TF-IDF vectors over all words of the labelled examples, with document frequencies counted over the
-whole corpus. The examples lie in an inverted index: a list of weights for each word, cut into blocks of
-examples, with the largest weight of each block. These bound the cosine that a text can reach in a block. Blocks
-of the highest bounds come first, and only those that may still hold one of the nearest examples follow, so the
-neighbours are exact.
+whole corpus. The examples lie in an inverted index: a list of weights for each word. Lists of frequent words are
+cut into blocks of examples, with the largest weight of each block; the short lists of all other words are read
+whole. Together they bound the cosine that a text can reach in a block. Blocks of the highest bounds come first,
+and only those that may still hold one of the nearest examples follow, so the neighbours are exact.
 
 Neighbours vote with their cosines as weights. How large a share of toxic votes means a toxic text is learned
 by asking the index about its own examples, each without itself. This also chooses the number of neighbours.
@@ -13,6 +13,7 @@ by asking the index about its own examples, each without itself. This also choos
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,16 @@ from pyspark.sql import functions as F
 from tremor.llm.words import NOT_ALPHANUMERIC, blocks, tokenize
 
 BLOCK = 32
+#: Texts that are compared with a block together.
+TOGETHER = 128
 #: Numbers of neighbours to choose from.
 NEIGHBOURS = (10, 20, 50, 100)
 
 
+#: Places of a text's different words in the index, and how often each occurs.
+Words = tuple[np.ndarray, np.ndarray]
+
+
 class ExampleIndex:
     """Word lists of the labelled examples, in blocks with their largest weights."""
 
@@ -44,50 +51,72 @@ class ExampleIndex:
         place[order] = np.arange(len(examples))
         self.examples, self.labels = examples[order], labels[order].astype(float)
 
-        by_word = np.lexsort((place[example_of], word_of))
-        self.place, listed = place[example_of][by_word].astype(np.int32), word_of[by_word]
-        self.weight = (weights / np.maximum(norms[example_of], 1e-300))[by_word]
-        block = self.place // BLOCK
-        new = np.flatnonzero(np.append(True, (listed[1:] != listed[:-1]) | (block[1:] != block[:-1]))[:len(listed)])
-        #: Where the part of a word's list in one block starts, its block and its largest weight.
-        self.part, self.block = np.append(new, len(listed)), block[new]
-        self.largest = np.maximum.reduceat(self.weight, new) if len(new) else np.zeros(0)
-        self.first_part = np.searchsorted(listed[new], np.arange(len(words) + 1))
+        entry_place = place[example_of]
+        weights = (weights / np.maximum(norms[example_of], 1e-300)).astype(np.float32)
+        spread = np.bincount(word_of, minlength=len(words))
+        frequent = np.flatnonzero(spread > len(examples) / 32)
+        #: Row of each frequent word in the blocks, or -1.
+        self.row = np.full(len(words), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        row, width = self.row[word_of], -(-len(examples) // BLOCK)
+        self.lists = np.zeros((width, len(frequent), BLOCK), np.float32)
+        self.lists[entry_place[row >= 0] // BLOCK, row[row >= 0], entry_place[row >= 0] % BLOCK] = weights[row >= 0]
+        self.largest = np.ascontiguousarray(self.lists.max(axis=2).T)
+        rare = np.flatnonzero(row < 0)
+        rare = rare[np.argsort(word_of[rare], kind="stable")]
+        #: Lists of the other words, one after the other, and where each starts.
+        self.rare_place, self.rare_weight = entry_place[rare], weights[rare].astype(float)
+        self.start = np.searchsorted(word_of[rare], np.arange(len(words) + 1))
         #: Share of toxic examples, the score of a text that shares no word with any.
         self.base = (self.labels.sum() + 1) / (len(labels) + 2)
         self.neighbours, self.line = NEIGHBOURS[0], (np.log(self.base / (1 - self.base)), 0.0)
         self._calibrate(place, example_of, word_of, counts)
 
-    def nearest(self, word_of: np.ndarray, counts: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the ``k`` examples of highest cosine above 0, ties by id, and their cosines.
+    def nearest(self, texts: list[Words], k: int, without: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, places of the ``k`` examples of highest cosine above 0 and these cosines.
 
-        ``without`` is the place of an example to leave out.
+        Cosines equal to six digits are a tie, which the lower id wins. ``without`` has the place of an example
+        to leave out for each text.
         """
-        query = (1 + np.log(counts)) * self.idf[word_of]
-        query = query / np.sqrt(np.square(query).sum())
-        parts, of = _ranges(self.first_part[word_of], self.first_part[word_of + 1])
-        query, block = query[of], self.block[parts]
-        bounds = np.bincount(block, query * self.largest[parts], -(-len(self.examples) // BLOCK))
-        cosines, least, open_blocks = np.zeros(len(self.examples)), 0.0, bounds > 0
-        first = np.argsort(-bounds, kind="stable")[:-(-2 * k // BLOCK)]
-        chosen = np.zeros(len(bounds), bool)
-        chosen[first] = True
-        for _ in range(2):
-            visited = np.flatnonzero((chosen & open_blocks)[block])
-            entries, part_of = _ranges(self.part[parts[visited]], self.part[parts[visited] + 1])
-            cosines += np.bincount(self.place[entries], query[visited][part_of] * self.weight[entries], len(cosines))
-            if without >= 0:
-                cosines[without] = 0
-            least = np.partition(cosines, -k)[-k] if k < len(cosines) else 0.0
-            open_blocks &= ~chosen
-            chosen = bounds >= least - 1e-9
-        found = np.flatnonzero((cosines >= least) & (cosines > 0))
-        found = found[np.lexsort((self.examples[found], -cosines[found]))[:k]]
-        return found, cosines[found]
+        queries = np.zeros((len(texts), len(self.largest)), np.float32)
+        partial = np.zeros((len(texts), len(self.lists), BLOCK), np.float32)
+        for text, (word_of, counts) in enumerate(texts):
+            query = (1 + np.log(counts)) * self.idf[word_of]
+            query = (query / np.sqrt(np.square(query).sum())).astype(np.float32)
+            row = self.row[word_of]
+            queries[text, row[row >= 0]] = query[row >= 0]
+            rare, query = word_of[row < 0], query[row < 0]
+            entries, of = _ranges(self.start[rare], self.start[rare + 1])
+            partial[text] = np.bincount(self.rare_place[entries], query[of] * self.rare_weight[entries], partial[0].size).reshape(-1, BLOCK)
+
+        bounds, cosines = partial.max(axis=2) + queries @ self.largest, np.zeros_like(partial)
+
+        def visit(chosen: np.ndarray) -> None:
+            for block in np.flatnonzero(chosen.any(axis=0)):
+                at = np.flatnonzero(chosen[:, block])
+                cosines[at, block] = partial[at, block] + queries[at] @ self.lists[block]
+            if without is not None:
+                cosines[np.arange(len(texts)), without // BLOCK, without % BLOCK] = 0
+
+        first = np.argsort(-bounds, axis=1, kind="stable")[:, :-(-2 * k // BLOCK)]
+        chosen = np.zeros(bounds.shape, bool)
+        np.put_along_axis(chosen, first, True, axis=1)
+        visit(chosen)
+        seen = np.take_along_axis(cosines, first[:, :, None], axis=1).reshape(len(texts), -1)
+        least = np.partition(seen, -k, axis=1)[:, -k] if k <= seen.shape[1] else np.zeros(len(texts), np.float32)
+        visit(~chosen & (bounds >= least[:, None] - 1e-5))
+
+        results = []
+        for reached, low in zip(cosines.reshape(len(texts), -1), least):
+            found = np.flatnonzero(reached > max(low - 1e-5, 1e-7))
+            near = np.round(reached[found].astype(float), 6)
+            best = np.lexsort((self.examples[found], -near))[:k]
+            results.append((found[best], near[best]))
+        return results
 
     def score(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """Chance that a text with these neighbours is toxic."""
-        if not len(found):
+        if not cosines.sum() > 0:
             return float(self.base)
         constant, slope = self.line
         return float(1 / (1 + np.exp(-constant - slope * (cosines @ self.labels[found]) / cosines.sum())))
@@ -96,14 +125,14 @@ class ExampleIndex:
         """Choose the number of neighbours, and the line from votes to log odds, that fit the examples best."""
         cuts = np.searchsorted(example_of, np.arange(len(place) + 1))
         votes, labels = [], []
-        for example, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            if start == end:
-                continue
-            found, cosines = self.nearest(word_of[start:end], counts[start:end], NEIGHBOURS[-1], without=place[example])
-            if len(found):
-                at = np.minimum(NEIGHBOURS, len(found)) - 1
-                votes.append(np.cumsum(cosines * self.labels[found])[at] / np.cumsum(cosines)[at])
-                labels.append(self.labels[place[example]])
+        filled = np.flatnonzero(cuts[1:] > cuts[:-1])
+        for some in np.split(filled, range(TOGETHER, len(filled), TOGETHER)):
+            texts = [(word_of[cuts[k]:cuts[k + 1]], counts[cuts[k]:cuts[k + 1]]) for k in some]
+            for example, (found, cosines) in zip(some, self.nearest(texts, NEIGHBOURS[-1], place[some]) if texts else []):
+                if len(found) and cosines[0] > 0:
+                    at = np.minimum(NEIGHBOURS, len(found)) - 1
+                    votes.append(np.cumsum(cosines * self.labels[found])[at] / np.cumsum(cosines)[at])
+                    labels.append(self.labels[place[example]])
         best = -np.inf
         for k, shares in zip(NEIGHBOURS, np.transpose(votes)):
             line, fit = _logistic(shares, np.array(labels))
@@ -205,9 +234,9 @@ def toxicity(text: Column, index: ExampleIndex, evidence: int = 10) -> Column:
     @F.arrow_udf("score double, examples array<long>, cosines array<float>")
     def judged(texts: pa.Array) -> pa.Array:
         scores, examples, cosines = np.full(len(texts), index.base), [[]] * len(texts), [[]] * len(texts)
-        for row, at, counts in _known_words(texts, index.words):
-            if len(at):
-                found, near = index.nearest(at, counts, index.neighbours)
+        comparable = ((row, (at, counts)) for row, at, counts in _known_words(texts, index.words) if len(at))
+        while some := list(islice(comparable, TOGETHER)):
+            for (row, _), (found, near) in zip(some, index.nearest([words for _, words in some], index.neighbours)):
                 scores[row] = index.score(found, near)
                 examples[row], cosines[row] = index.examples[found[:evidence]], near[:evidence].astype(np.float32)
         return pa.StructArray.from_arrays(
