@@ -83,13 +83,19 @@ def choose_applied(location: str, rows: DataFrame, applied_location: str, newer_
     return versioned.read(spark, applied_location)
 
 
-def replace_rows(location: str, applied: DataFrame) -> None:
-    """Put the rows of ``choose_applied`` into the stored state, rewriting only the months they touch."""
+def changed_months(location: str, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Months that the rows of ``choose_applied`` touch, and all rows of those months once they are applied."""
     touched = applied.select(state_part().alias(PART)) \
         .unionByName(applied.where(F.col("_old_part").isNotNull()).select(F.col("_old_part").alias(PART))) \
         .distinct()
     kept = read_state(applied.sparkSession, location, touched).join(applied.select("id"), "id", "left_anti")
-    write_state(kept.unionByName(applied.select(*RAW_COLUMNS, *ORDER)), touched, location)
+    return touched, kept.unionByName(applied.select(*RAW_COLUMNS, *ORDER))
+
+
+def replace_rows(location: str, applied: DataFrame) -> None:
+    """Put the rows of ``choose_applied`` into the stored state, rewriting only the months they touch."""
+    touched, rows = changed_months(location, applied)
+    write_state(rows, touched, location)
 
 
 def last_fetched_rows(snap: DataFrame) -> DataFrame:
