@@ -36,14 +36,17 @@ def _range_of(key: Column, splitters: np.ndarray) -> Column:
     return place(key)
 
 
-def _splitters(records: DataFrame, ranges: int) -> set[int]:
-    """Keys that cut the records into ranges of about equal bytes, from a sample weighted by size.
+def _splitters(records: DataFrame, ranges: int, total: int) -> set[int]:
+    """Keys that cut the records, of ``total`` bytes, into ranges of about equal bytes, from a sample weighted by size.
 
     The sample takes the records of lowest -log(u) / size, with u from a hash, so it can be repeated. A key
-    that fills a quantile by itself gets a range of its own.
+    that fills a quantile by itself gets a range of its own. About four times as many records as wanted pass
+    a first filter, however many tasks there are, so few rows reach Spark's driver.
     """
+    wanted = SAMPLES_PER_RANGE * ranges
     chance = (F.xxhash64("key", "tie").cast("double") + 2.0**63 + 1) / 2.0**64
-    rows = records.orderBy(-F.log(chance) / F.col("size"), "key").limit(SAMPLES_PER_RANGE * ranges).select("key").collect()
+    drawn = -F.log(chance) / F.col("size")
+    rows = records.where(drawn <= 4 * wanted / max(total, 1)).orderBy(drawn, "key").limit(wanted).select("key").collect()
     keys = np.sort(np.array([row.key for row in rows], np.int64))
     cuts = keys[[len(keys) * k // ranges for k in range(1, ranges)]].tolist() if len(keys) else []
     alone = {cut for cut, following in zip(cuts, cuts[1:]) if cut == following}
@@ -66,7 +69,7 @@ def assign_shards(documents: DataFrame, shards: int = 8, text: str = "text") ->
     ranges = max(shards * RANGES_PER_SHARD, math.ceil(total / MAX_RANGE_BYTES))
     target = max(total / ranges, 1)
 
-    cuts = _splitters(records, ranges)
+    cuts = _splitters(records, ranges, total)
     while True:
         splitters = np.array(sorted(cuts), np.int64)
         ranged = records.withColumn("range", _range_of(F.col("key"), splitters))
@@ -75,7 +78,8 @@ def assign_shards(documents: DataFrame, shards: int = 8, text: str = "text") ->
         if not overfull:
             break
         inside = ranged.where(F.col("range").isin([row.range for row in overfull]))
-        more = _splitters(inside, math.ceil(2 * sum(row["size"] for row in overfull) / target))
+        left = sum(row["size"] for row in overfull)
+        more = _splitters(inside, math.ceil(2 * left / target), left)
         cuts |= more | {row.high for row in overfull}
 
     pieces = {row.range: math.ceil(row["size"] / target) for row in measured if row["size"] > total / shards}
