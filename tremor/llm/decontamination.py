@@ -21,36 +21,53 @@ from pyspark.sql import functions as F
 from tremor.llm.words import NOT_ALPHANUMERIC, Tokens, blocks, tokenize
 
 WINDOW = 13
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
 FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<start: int, end: int>>"
 _FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                     ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
 
+def _following(numbers: np.ndarray, places: np.ndarray, ahead: np.ndarray, window: int) -> np.ndarray:
+    """The next words from each place as keys of fixed width that sort like the words; ``ahead`` says how many there are."""
+    words = np.zeros((len(places), window), ">u4")
+    for k in range(window):
+        inside = ahead > k
+        words[inside, k] = numbers[places[inside] + k]
+    return words.view(f"S{4 * window}").ravel()
+
+
 class ItemWindows:
-    """Distinct windows of the benchmark texts as fixed-width keys, and the items that have each."""
+    """Distinct windows of the benchmark texts as sorted keys of fixed width, and the items that have each."""
 
     def __init__(self, ids: list[str], texts: list[str | None], window: int = WINDOW):
         tokens = tokenize(pa.array(texts, pa.string()), NOT_ALPHANUMERIC, lower=True)
-        self.window = window
+        self.window, self.ids = window, ids
         self.words = np.unique(tokens.hashes)
         numbers = np.searchsorted(self.words, tokens.hashes) + 1
-        owners: dict[bytes, set[str]] = {}
-        for k, item in enumerate(ids):
-            words = numbers[tokens.first[k]:tokens.first[k + 1]].astype(">u4")
-            for start in range(max(len(words) - window + 1, min(len(words), 1))):
-                owners.setdefault(words[start:start + window].tobytes(), set()).add(item)
-        self.keys = sorted(owners)
-        self.sizes = np.array([len(key) // 4 for key in self.keys], np.int64)
-        self.items = [sorted(owners[key]) for key in self.keys]
-        width = f"S{4 * window}"
-        self.low = np.array(self.keys, width)
-        self.high = np.array([key.ljust(4 * window, b"\xff") for key in self.keys], width)
+        item_of = np.repeat(np.arange(len(ids)), np.diff(tokens.first))
+        place = np.arange(len(numbers))
+        ahead = tokens.first[item_of + 1] - place
+        starts = np.flatnonzero((ahead >= window) | (place == tokens.first[item_of]))
+        ahead, item_of = np.minimum(ahead[starts], window), item_of[starts]
+        self.keys, index, key_of = np.unique(_following(numbers, starts, ahead, window), return_index=True, return_inverse=True)
+        self.sizes = ahead[index]
+        owned = np.unique(key_of * max(len(ids), 1) + item_of)
+        self.owners = (owned % max(len(ids), 1)).astype(np.int32)
+        self.first_owner = np.searchsorted(owned // max(len(ids), 1), np.arange(len(self.keys) + 1))
+        # A shorter window is a prefix: its places end before the greatest key that starts with it.
+        self.short = np.flatnonzero(self.sizes < window)
+        ends = self.keys[self.short].view(">u4").reshape(-1, window).copy()
+        ends[np.arange(window) >= self.sizes[self.short, None]] = 0xFFFFFFFF
+        self.short_ends = ends.view(self.keys.dtype).ravel()
+
+    def items(self, which: int) -> list[str]:
+        """Ids of the items that have a window."""
+        return [self.ids[k] for k in self.owners[self.first_owner[which]:self.first_owner[which + 1]].tolist()]
 
     def occurrences(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Places in a block of documents where a window starts, and which window it is."""
         n = len(tokens.hashes)
-        if not n or not self.keys:
+        if not n or not len(self.keys):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         numbers = np.searchsorted(self.words, tokens.hashes).astype(np.int64)
         numbers[numbers == len(self.words)] = 0
@@ -60,14 +77,11 @@ class ItemWindows:
         ahead = stops[np.searchsorted(stops, np.arange(n), "right")] - np.arange(n) if len(stops) else np.zeros(n, np.int64)
         ahead[numbers == 0] = 0
         places = np.flatnonzero(ahead >= self.sizes.min())
-        following = np.zeros((len(places), self.window), ">u4")
-        for k in range(self.window):
-            inside = ahead[places] > k
-            following[inside, k] = numbers[places[inside] + k]
-        suffixes = following.view(f"S{4 * self.window}").ravel()
+        suffixes = _following(numbers, places, ahead[places], self.window)
         order = np.argsort(suffixes, kind="stable")
         suffixes = suffixes[order]
-        first, last = np.searchsorted(suffixes, self.low, "left"), np.searchsorted(suffixes, self.high, "right")
+        first, last = np.searchsorted(suffixes, self.keys, "left"), np.searchsorted(suffixes, self.keys, "right")
+        last[self.short] = np.searchsorted(suffixes, self.short_ends, "right")
         found = np.flatnonzero(last > first)
         size = (last - first)[found]
         rank = np.repeat(first[found] - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -89,7 +103,7 @@ def _search(text: Column, earlier: Column, windows: ItemWindows) -> Column:
             pairs = np.unique(np.stack([document, window]), axis=1) if len(at) else np.zeros((2, 0), np.int64)
             items: dict[int, set[str]] = {}
             for k, which in pairs.T.tolist():
-                items.setdefault(k, set()).update(windows.items[which])
+                items.setdefault(k, set()).update(windows.items(which))
             for k in range(len(block)):
                 old = before[row + k].as_py()
                 for span in old["spans"] if old else ():
