@@ -318,3 +318,31 @@ def test_rows_without_labels_or_benchmark_still_get_answers(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_documents(documents, labels).where("score BETWEEN 0 AND 1").count() == documents.count()
     assert "TOKENIZER_DIR" in os.environ
+
+
+def test_merged_fingerprints_equal_those_of_all_shingles(spark):
+    texts = ["a", "b", "one two three four five", "six words make two shingles here", " ".join(f"w{k}" for k in range(90)), "", None]
+    rows = [(a, b) for a in texts for b in texts]
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    for scale in (2, 64):
+        every = [fingerprints.fingerprint(F.col(name), 1) for name in "ab"]
+        limit = fingerprints.HASHES // scale
+        for row in pairs.select(fingerprints.merged(*(fingerprints.fingerprint(F.col(name), scale) for name in "ab"), scale).alias("merged"),
+                                every[0].alias("all_a"), every[1].alias("all_b")).collect():
+            union = sorted({*row.all_a, *row.all_b})
+            assert row.merged == ([value for value in union if value < limit] or union[:1])
+
+
+def test_fingerprints_are_shorter_than_their_texts(documents):
+    sizes = documents.where(F.length("text") > 200).select(
+        F.sum(F.length(fingerprints.as_text(fingerprints.fingerprint(F.col("text"))))).alias("kept"), F.sum(F.length("text")).alias("text")).first()
+    assert sizes.kept < sizes.text
+
+
+def test_benchmark_windows_take_little_memory():
+    words = [f"w{k * 7919 % 100003}" for k in range(300_000)]
+    texts = [" ".join(words[k:k + 100]) for k in range(0, len(words), 100)]
+    windows = decontamination.ItemWindows([str(k) for k in range(len(texts))], texts)
+    held = sum(value.nbytes for value in vars(windows).values() if hasattr(value, "nbytes"))
+    assert held < 15 * sum(map(len, texts))
+    assert windows.items(0) and len(windows.keys) == len(windows.sizes)

@@ -1,8 +1,8 @@
 """Threshold-scaled fingerprints of texts.
 
 A fingerprint keeps every hash of a text's five-word shingles that lies below a fixed fraction of the
-hash range. Its size follows the text, so fingerprints of very unequal texts compare fairly, and the
-union of two fingerprints is the fingerprint of both texts together. All of it is column expressions.
+hash range. Its size follows the text, so fingerprints of very unequal texts compare fairly, and two
+fingerprints merge into the one of both texts' shingles together. All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 #: One shingle hash in so many is kept. Short texts have few shingles, so a smaller share would miss what they have in common.
 SCALE = 2
-_LOWEST = -(2**63)
+#: Hashes are whole numbers below this, so each takes eight hexadecimal digits.
+HASHES = 2**32
 
 
 def word_hashes(text: Column) -> Column:
@@ -29,6 +30,12 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def _below_threshold(found: Column, scale: int) -> Column:
+    """Hashes below the threshold; if there are none, the lowest stands in. Its value shows that it does."""
+    limit = F.greatest(F.lit(HASHES // scale - 1), F.array_min(found))
+    return _once(limit, lambda most: F.filter(found, lambda value: value <= most))
+
+
 def fingerprint(text: Column, scale: int = SCALE) -> Column:
     """Distinct hashes of a text's shingles below the threshold, sorted; null has none.
 
@@ -37,19 +44,24 @@ def fingerprint(text: Column, scale: int = SCALE) -> Column:
     """
     def shingles(words: Column) -> Column:
         last = F.greatest(F.size(words) - SHINGLE, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(*(F.get(words, at + k) for k in range(SHINGLE))))
+        return F.transform(F.sequence(F.lit(0), last), lambda at: F.shiftrightunsigned(
+            F.xxhash64(*(F.get(words, at + k) for k in range(SHINGLE))), 32))
+
+    kept = lambda words: F.array_sort(F.array_distinct(_once(shingles(words), lambda found: _below_threshold(found, scale))))
+    return _once(word_hashes(text), lambda words: F.when(F.size(words) > 0, kept(words)).otherwise(F.array().cast("array<bigint>")))
 
-    def low(found: Column) -> Column:
-        limit = F.greatest(F.lit(_LOWEST + 2**64 // scale), F.array_min(found))
-        return _once(limit, lambda most: F.filter(found, lambda value: value <= most))
 
-    return _once(word_hashes(text), lambda words: F.when(F.size(words) > 0, F.array_sort(F.array_distinct(_once(shingles(words), low))))
-                 .otherwise(F.array().cast("array<bigint>")))
+def merged(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """The fingerprint of all shingles of two texts, from their fingerprints.
+
+    A hash that only stood in for its text goes as soon as the other text has one below the threshold.
+    """
+    return F.array_sort(_once(F.array_union(a, b), lambda found: _below_threshold(found, scale)))
 
 
 def as_text(kept: Column) -> Column:
-    """A fingerprint as a string of 16 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(kept, lambda value: F.hex(value)), "")
+    """A fingerprint as a string of eight hexadecimal digits for each hash."""
+    return F.array_join(F.transform(kept, lambda value: F.lpad(F.hex(value), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
