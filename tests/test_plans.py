@@ -38,3 +38,12 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
 def test_fact_keys_need_no_join(spark, sf0001):
     plan = physical(marts.fact_quakes(spark, sf0001))
     assert "Join" not in plan
+
+
+def test_declustering_broadcasts_no_expanded_events(spark):
+    columns = "id string, event_time timestamp_ntz, magnitude double, latitude double, longitude double"
+    events = clustering._keyed(spark.createDataFrame([], columns).limit(0)).checkpoint()
+    for found in (clustering.top_covering(events, 13), clustering.top_mainshock(events, events, 13)):
+        plan = physical(found)
+        expanded = [line for line in plan.splitlines() if "Join" in line and "period" in line]
+        assert expanded and all("SortMergeJoin" in line for line in expanded)
