@@ -47,3 +47,9 @@ def test_declustering_broadcasts_no_expanded_events(spark):
         plan = physical(found)
         expanded = [line for line in plan.splitlines() if "Join" in line and "period" in line]
         assert expanded and all("SortMergeJoin" in line for line in expanded)
+
+
+def test_sites_expanded_to_cells_are_not_broadcast(spark, sf0001):
+    for job in (sites.site_nearby_events, sites.site_intensity_exceedance):
+        joins = [line for line in physical(job(spark, sf0001)).splitlines() if "Join" in line and "cell_lat" in line]
+        assert joins and all("SortMergeJoin" in line for line in joins)
