@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import json
+import os
 import urllib.parse
 import urllib.request
 
@@ -74,6 +75,16 @@ def test_archive_is_the_same_however_it_is_divided(spark, sf0001, scratch_dir, s
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_documents_of_many_folders_become_one_table(spark, scratch_dir):
+    for name in ("a", "b", "c"):
+        os.makedirs(f"{scratch_dir}/{name}")
+        with open(f"{scratch_dir}/{name}/1.geojson", "w", encoding="utf-8") as out:
+            out.write(f"{name}\n{name}")
+    found = geojson.gather_documents(spark, [f"{scratch_dir}/{name}" for name in ("a", "b")], f"{scratch_dir}/documents")
+    assert sorted((row.page_id[-11:], row.body) for row in found.collect()) == [("a/1.geojson", "a\na"), ("b/1.geojson", "b\nb")]
+    assert geojson.gather_documents(spark, [], f"{scratch_dir}/none").isEmpty()
+
+
 def test_full_responses_are_asked_for_again_in_halves(monkeypatch):
     start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
     events = [start + dt.timedelta(milliseconds=1440 * k if k % 3 else k) for k in range(2500)]
