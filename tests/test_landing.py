@@ -75,6 +75,14 @@ def test_archive_is_the_same_however_it_is_divided(spark, sf0001, scratch_dir, s
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_archive_text_is_read_once(spark, scratch_dir):
+    with open(f"{scratch_dir}/archive", "w", encoding="utf-8") as out:
+        out.write('{"type":"FeatureCollection","features":[' + json.dumps(feature("a", 1), separators=(",", ":")) + "]}")
+    features = geojson.read_archive(spark, f"{scratch_dir}/archive", f"{scratch_dir}/parsed")
+    assert [row.id for row in features.collect()] == ["a"]
+    assert all("/parsed/" in file for file in features.inputFiles())
+
+
 def test_documents_of_many_folders_become_one_table(spark, scratch_dir):
     for name in ("a", "b", "c"):
         os.makedirs(f"{scratch_dir}/{name}")
