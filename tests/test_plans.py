@@ -49,6 +49,16 @@ def test_declustering_broadcasts_no_expanded_events(spark):
         assert expanded and all("SortMergeJoin" in line for line in expanded)
 
 
+def test_declustering_collects_no_table_of_events(spark):
+    columns = "id string, event_time timestamp_ntz, magnitude double, latitude double, longitude double"
+    raw = spark.createDataFrame([], columns).limit(0)
+    events = clustering._keyed(raw).checkpoint()
+    covers = clustering.top_covering(events, 13)
+    judged = events.join(covers, "id", "left").checkpoint()
+    for found in (covers, *clustering._settle(judged, 13), clustering.decluster(raw)):
+        assert "Broadcast" not in physical(found)
+
+
 def test_sites_expanded_to_cells_are_not_broadcast(spark, sf0001):
     for job in (sites.site_nearby_events, sites.site_intensity_exceedance):
         joins = [line for line in physical(job(spark, sf0001)).splitlines() if "Join" in line and "cell_lat" in line]
